@@ -10,3 +10,11 @@ executors only inside ordered per-key folds.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions this package hands to executors (pandas folds) are shipped by
+# value, so executors need only PySpark, pandas and numpy installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -6,6 +6,12 @@ sorted within each partition; each partition counts its rows (one small
 row per partition), the running total of those counts gives each
 partition's offset, and a row's position is its offset plus its index
 within the partition.  The order must be total (end it with a unique key).
+
+The range-partitioned, numbered rows are written once with a reliable
+``checkpoint`` (under ``spark.checkpoint.dir``): range bounds are sampled
+per evaluation, so the counting branch and the numbering branch must read
+the same materialised partitions.  This also cuts the lineage, so a lost
+executor does not re-run the sort.
 """
 
 from __future__ import annotations
@@ -16,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from haemoflow.session import ensure_checkpoint_dir
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -29,6 +37,8 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftrightunsigned("_mid", _ROW_BITS))
     )
+    ensure_checkpoint_dir(spark)
+    tagged = tagged.checkpoint(eager=True)
     # One row per range partition: bounded by the partition count.
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -328,7 +328,7 @@ def check_integrity(tables: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- cleaning
 
-_SCRIPT_STYLE = r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>"
+_SCRIPT_STYLE = r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>"
 _TAG = r"<[A-Za-z/!][^>]*>"
 
 

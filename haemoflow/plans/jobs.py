@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haemoflow.operators import listings, quality, rankings, reports
+from haemoflow.operators import accounts, billing, listings, quality, rankings, reports, supply
 from haemoflow.policy import DEFAULT_AS_OF, DEFAULT_AS_OF_TS, POLICY
 from haemoflow.sources.schemas import TABLES
 from haemoflow.sources.tables import Tables
@@ -325,3 +325,61 @@ def donor_state_drift(spark: SparkSession, base: str) -> DataFrame:
 def deletable_records(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return quality.deletable_records(t.donor, t.donations, t.appointment, t.hospital, t.blood_request, t.invoice)
+
+
+# ------------------------------------------------------------------ supply
+
+def admit_donations(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return supply.admit_donations(t.donations, t.donor).drop("donation_date")
+
+
+def record_donations(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return supply.record_donations(t.donations, t.donor, t.blood_inventory)
+
+
+def post_donations_to_stock(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return supply.post_donations_to_stock(t.donations, t.blood_inventory)
+
+
+def allocate_requests(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, base)
+    return supply.allocate_requests(t.blood_request, t.blood_inventory, as_of)
+
+
+def fulfil_requests(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, base)
+    return supply.fulfil_requests(t.blood_request, t.blood_inventory, as_of)
+
+
+def stock_ledger(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return supply.stock_ledger(t.blood_inventory, t.request_fulfillment)
+
+
+# ------------------------------------------------------------------ billing
+
+def payment_orders(spark: SparkSession, base: str) -> DataFrame:
+    return billing.payment_orders(_t(spark, base).invoice)
+
+
+def billing_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return billing.billing_reconciliation(t.invoice, t.request_fulfillment, t.blood_request)
+
+
+# ------------------------------------------------------------------ accounts
+
+def lockout_timeline(spark: SparkSession, base: str, threshold: int = POLICY.lockout_threshold) -> DataFrame:
+    return accounts.lockout_timeline(_t(spark, base).audit, threshold)
+
+
+def rate_limit_breaches(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.rate_limit_breaches(_t(spark, base).audit)
+
+
+def apply_account_transitions(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return accounts.apply_account_transitions(t.user_account, t.audit)
