@@ -328,9 +328,15 @@ def turnaround_quantiles(blood_request: DataFrame, request_fulfillment: DataFram
     return q.select("urgency", "fulfilments", F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p90_hours"))
 
 
-def approx_distinct_clients(audit: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day: exact entries and approximately distinct client addresses (HyperLogLog++)."""
+def approx_distinct_clients(audit: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per UTC day: exact entries and approximately distinct client addresses.
+
+    Uses a DataSketches HLL sketch per day (partial aggregation, so only
+    sketches cross the shuffle).  Small days are counted exactly from the
+    sketch's coupon list; large ones carry about 1.04 / sqrt(2^lg_config_k)
+    relative standard error (0.8% at the default).
+    """
     return audit.groupBy(F.to_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).cast("long").alias("entries"),
-        F.approx_count_distinct("ip_address", rsd).cast("long").alias("clients"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("ip_address", lg_config_k)).cast("long").alias("clients"),
     )

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from haemoflow.operators import accounts, billing, listings, quality, rankings, reports, supply
 from haemoflow.policy import DEFAULT_AS_OF, DEFAULT_AS_OF_TS, POLICY
+from haemoflow.session import new_run_dir
+from haemoflow.sources import load
 from haemoflow.sources.schemas import TABLES
 from haemoflow.sources.tables import Tables
 
@@ -383,3 +385,16 @@ def rate_limit_breaches(spark: SparkSession, base: str) -> DataFrame:
 def apply_account_transitions(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return accounts.apply_account_transitions(t.user_account, t.audit)
+
+
+# ------------------------------------------------------------------ sources
+
+def load_tables(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Typed tables without exact repeats, written to ``out`` (a new folder under
+    the checkpoint root when not given); returns counts per table."""
+    return load.load_tables(spark, base, out or new_run_dir(spark, "load"))
+
+
+def export_snapshot(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every table exported under ``out``, facts by month; returns the manifest."""
+    return load.export_snapshot(spark, base, out or new_run_dir(spark, "snapshot"))
