@@ -17,6 +17,7 @@ from haemoflow.session import new_run_dir
 from haemoflow.sources import load
 from haemoflow.sources.schemas import TABLES
 from haemoflow.sources.tables import Tables
+from haemoflow.streaming import admissions, audit_activity, lockouts
 
 
 def _t(spark: SparkSession, base: str) -> Tables:
@@ -398,3 +399,18 @@ def load_tables(spark: SparkSession, base: str, out: str | None = None) -> DataF
 def export_snapshot(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Every table exported under ``out``, facts by month; returns the manifest."""
     return load.export_snapshot(spark, base, out or new_run_dir(spark, "snapshot"))
+
+
+# ------------------------------------------------------------------ streams
+
+def stream_admissions(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the admission stream over the donation extracts in ``base`` until caught up."""
+    return admissions.stream_admissions(spark, base, base)
+
+
+def stream_lockouts(spark: SparkSession, base: str) -> DataFrame:
+    return lockouts.stream_lockouts(spark, base)
+
+
+def stream_audit_activity(spark: SparkSession, base: str) -> DataFrame:
+    return audit_activity.stream_audit_activity(spark, base)
