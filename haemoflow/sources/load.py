@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +31,14 @@ def load_tables(spark: SparkSession, base: str, out: str, tables=TABLES) -> Data
     same input writes the same rows.  The counts are read back from the
     written folder, not assumed.
     """
+    def write(name: str) -> None:
+        src = read_table(spark, base, name)
+        src.distinct().sortWithinPartitions(KEYS[name]).write.mode("overwrite").parquet(f"{out}/{name}")
+
+    _in_parallel(write, tables)
     counts = []
     for name in tables:
         src = read_table(spark, base, name)
-        key = KEYS[name]
-        src.distinct().sortWithinPartitions(key).write.mode("overwrite").parquet(f"{out}/{name}")
         written = spark.read.schema(schema(name)).parquet(f"{out}/{name}")
         counts.append(
             src.agg(F.count(F.lit(1)).alias("rows_read"))
@@ -45,6 +49,14 @@ def load_tables(spark: SparkSession, base: str, out: str, tables=TABLES) -> Data
     return reduce(DataFrame.unionByName, counts)
 
 
+def _in_parallel(fn, names, threads: int = 6) -> None:
+    """Submit one write job per table from a few driver threads, so small
+    tables do not leave the cluster idle while they run one after another."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for f in [pool.submit(fn, n) for n in names]:
+            f.result()
+
+
 def month_label(name: str):
     c = MONTH_OF[name]
     return F.date_format(F.col(c), "yyyy-MM")
@@ -57,20 +69,25 @@ def export_snapshot(spark: SparkSession, base: str, out: str, max_records_per_fi
     month folders it holds, with file size capped by a row count.  The
     manifest counts rows per table and month from the written folder.
     """
-    manifests = []
-    for name in TABLES:
+    def write(name: str) -> None:
         df = read_table(spark, base, name)
         target = f"{out}/{name}"
-        writer_df = df
         if name in MONTH_OF:
-            writer_df = df.withColumn("month", month_label(name)).sortWithinPartitions("month")
-            (writer_df.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
+            (df.withColumn("month", month_label(name)).sortWithinPartitions("month")
+             .write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
              .partitionBy("month").parquet(target))
+        else:
+            df.write.mode("overwrite").parquet(target)
+
+    _in_parallel(write, TABLES)
+    manifests = []
+    for name in TABLES:
+        target = f"{out}/{name}"
+        if name in MONTH_OF:
             back = spark.read.parquet(target)
             manifests.append(back.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
                              .select(F.lit(name).alias("table_name"), F.col("month").cast("string"), "rows"))
         else:
-            df.write.mode("overwrite").parquet(target)
             back = spark.read.schema(schema(name)).parquet(target)
             manifests.append(back.agg(F.count(F.lit(1)).alias("rows"))
                              .select(F.lit(name).alias("table_name"), F.lit(None).cast("string").alias("month"), "rows"))
