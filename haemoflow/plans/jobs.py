@@ -17,7 +17,7 @@ from haemoflow.session import new_run_dir
 from haemoflow.sources import load
 from haemoflow.sources.schemas import TABLES
 from haemoflow.sources.tables import Tables
-from haemoflow.streaming import admissions, audit_activity, lockouts
+from haemoflow.streaming import admissions, audit_activity, lockouts, stock
 
 
 def _t(spark: SparkSession, base: str) -> Tables:
@@ -414,3 +414,9 @@ def stream_lockouts(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_audit_activity(spark: SparkSession, base: str) -> DataFrame:
     return audit_activity.stream_audit_activity(spark, base)
+
+
+def stream_stock(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the stock stream over the donation extracts in ``base``; returns the allocations made."""
+    out = stock.stream_stock(spark, base, base)
+    return out["allocations"].select("request_id", "inventory_id", "balance_after", "as_of", "batch_id")

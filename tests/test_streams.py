@@ -79,3 +79,32 @@ def test_lockout_stream_equals_batch_with_restart(spark, base):
     got = lockouts.stream_lockouts(spark, src, run_dir=run)
     want = jobs.lockout_timeline(spark, base)
     assert multiset(got.collect()) == multiset(want.collect())
+
+
+def test_stock_stream_conserves_units_across_batches(spark, base):
+    from decimal import Decimal
+
+    from haemoflow.streaming import stock
+
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    donations = pq.read_table(f"{base}/donation.parquet")
+    paths = split_into_files(donations, "donation", src, 2, shuffle=False)
+    feed(paths, 1)
+    stock.stream_stock(spark, src, base, run_dir=run)
+    feed(paths, 2)
+    out = stock.stream_stock(spark, src, base, run_dir=run)
+    opening = sum(Decimal(r["units_available"]) for r in pq.read_table(f"{base}/blood_inventory.parquet").to_pylist())
+    decisions = {r.donation_id: r.admitted for r in out["decisions"].collect()}
+    units = {}
+    for r in donations.to_pylist():
+        units[r["donation_id"]] = Decimal(r["units_donated"])
+    credited = sum(units[i] for i, ok in decisions.items() if ok)
+    alloc = out["allocations"].collect()
+    request_units = {r["request_id"]: Decimal(r["units_required"])
+                     for r in pq.read_table(f"{base}/blood_request.parquet").to_pylist()}
+    debited = sum(request_units[a.request_id] for a in alloc)
+    final = sum(r.units_available for r in out["inventory"].collect())
+    assert final == opening + credited - debited
+    assert len({a.request_id for a in alloc}) == len(alloc)
+    assert len(decisions) == len(units)
