@@ -17,12 +17,14 @@ from haemoflow.functions.columns import ci_ai, full_name, group_name, is_blank,
 from haemoflow.functions.ordering import global_position, top_k
 from haemoflow.functions.text import fold
 from haemoflow.policy import POLICY
+from haemoflow.sources.tables import once
 
 
 def donor_history(donor: DataFrame, donations: DataFrame) -> DataFrame:
     """Each donation with its donor's name and the donor's current group."""
     d = donor.select("donor_id", "first_name", "last_name", F.col("blood_group_id").alias("donor_group"))
-    return donations.join(d, "donor_id").select(
+    dons = once(donations, "donation_id", "donor_id", "donation_date", "units_donated", "status", "donated_at_location")
+    return dons.join(d, "donor_id").select(
         "donation_id",
         "donor_id",
         full_name().alias("donor_name"),
@@ -43,7 +45,7 @@ def _sorted_list(df: DataFrame, owner: str, sort_keys: list[str], fields: list)
 def donor_profile(donor: DataFrame, donations: DataFrame, appointment: DataFrame) -> DataFrame:
     """Each donor with donations and appointments as nested lists, newest first."""
     dons = _sorted_list(
-        donations,
+        once(donations, "donation_id", "donor_id", "donation_date", "units_donated", "status", "blood_group_id"),
         "donor_id",
         ["donation_date", "donation_id"],
         ["donation_id", "donation_date", "units_donated", "status", group_name("blood_group_id").alias("group_name")],
@@ -235,7 +237,10 @@ def certificate_register(
 ) -> DataFrame:
     """Certificate data for every Collected, Tested or Approved donation."""
     d = donor.select("donor_id", "first_name", "last_name")
-    j = donations.filter(F.col("status").isin("Collected", "Tested", "Approved")).join(d, "donor_id")
+    j = once(
+        donations.filter(F.col("status").isin("Collected", "Tested", "Approved")),
+        "donation_id", "donor_id", "blood_group_id", "units_donated", "donation_date", "donated_at_location",
+    ).join(d, "donor_id")
     year = F.year(F.lit(as_of)).cast("string")
     return j.select(
         "donation_id", "donor_id", full_name().alias("donor_name"),
@@ -249,7 +254,7 @@ def certificate_register(
 
 def same_day_collections(donations: DataFrame, donor: DataFrame) -> DataFrame:
     """Pairs of a donation and the same donor's Collected donations on its date."""
-    known = donations.select("donation_id", "donor_id", "donation_date", "status").join(
+    known = once(donations, "donation_id", "donor_id", "donation_date", "status").join(
         donor.select("donor_id"), "donor_id", "left_semi"
     )
     m = known.filter(F.col("status") == "Collected").select(

@@ -31,6 +31,7 @@ from haemoflow.policy import (
     URGENCIES,
 )
 from haemoflow.sources.schemas import KEYS
+from haemoflow.sources.tables import once
 
 _WS_CHARS = WS_CLASS[1:-1]
 # Characters allowed in a person's name: ASCII letters, white space, '.', '-' and apostrophe.
@@ -376,7 +377,7 @@ def normalize_donors(donor: DataFrame) -> DataFrame:
 
 def donor_state_drift(donor: DataFrame, donations: DataFrame) -> DataFrame:
     """Donors whose stored last date or flag disagrees with their recorded donations."""
-    derived = donations.groupBy("donor_id").agg(
+    derived = once(donations, "donation_id", "donor_id", "donation_date").groupBy("donor_id").agg(
         F.max("donation_date").alias("derived_last_date"), F.count(F.lit(1)).alias("donations")
     )
     j = donor.select("donor_id", "last_donation_date", "is_eligible").join(derived, "donor_id", "left")

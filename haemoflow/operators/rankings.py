@@ -14,6 +14,7 @@ from haemoflow.functions.columns import full_name, group_name, rate_band, status
 from haemoflow.functions.ordering import global_position, position_within, top_k
 from haemoflow.operators.listings import search_donors
 from haemoflow.operators.reports import request_counts
+from haemoflow.sources.tables import once
 
 
 def queue_order():
@@ -64,9 +65,7 @@ def top_hospitals(hospital: DataFrame, blood_request: DataFrame, k: int = 5) ->
 
 
 def recent_donations(donations: DataFrame, donor: DataFrame, k: int = 20) -> DataFrame:
-    d = donor.select("donor_id", "first_name", "last_name")
-    j = donations.join(d, "donor_id")
-    head = top_k(j, [F.col("donation_date").desc(), F.col("donation_id").desc()], k)
+    head = _latest_donations(donations, donor, k)
     return head.select(
         F.col("position").cast("int").alias("position"), "donation_id", full_name().alias("donor_name"),
         group_name("blood_group_id").alias("group_name"), "donation_date", "units_donated", "status",
@@ -84,10 +83,28 @@ def recent_decided_requests(blood_request: DataFrame, hospital: DataFrame, k: in
     )
 
 
+def _pinned_head(keyed: DataFrame, order, k: int, key: str) -> DataFrame:
+    """The top k of ``keyed`` computed once and held as a local table of k rows,
+    so the ids and positions are not recomputed by each consumer."""
+    rows = top_k(keyed, order, k).collect()
+    return keyed.sparkSession.createDataFrame(rows, top_k(keyed, order, k).schema) if rows else top_k(keyed, order, k)
+
+
 def _latest_donations(donations, donor, k):
-    d = donor.select("donor_id", "first_name", "last_name")
-    j = donations.join(d, "donor_id")
-    return top_k(j, [F.col("donation_date").desc(), F.col("donation_id").desc()], k)
+    """The k latest donations of existing donors, with their details and donor names.
+
+    Only (id, date, donor) are deduplicated over the whole table; details
+    are fetched for the k chosen ids through a broadcast of those k ids.
+    """
+    keyed = once(donations, "donation_id", "donation_date", "donor_id").join(donor.select("donor_id"), "donor_id", "left_semi")
+    head = _pinned_head(keyed, [F.col("donation_date").desc(), F.col("donation_id").desc()], k, "donation_id")
+    chosen = [r.donation_id for r in head.select("donation_id").collect()]
+    details = once(
+        donations.filter(F.col("donation_id").isin(chosen)),
+        "donation_id", "blood_group_id", "units_donated", "status", "donated_at_location",
+    )
+    names = donor.select("donor_id", "first_name", "last_name")
+    return head.join(details, "donation_id").join(names, "donor_id")
 
 
 def _latest_requests(blood_request, hospital, k):
@@ -148,7 +165,10 @@ def audit_class(action="action"):
 
 def audit_trail(audit: DataFrame, user_account: DataFrame, k: int = 50) -> DataFrame:
     """The k latest audit entries with user names and an action class."""
-    head = top_k(audit, [F.col("created_at").desc(), F.col("log_id").desc()], k)
+    keyed = once(audit, "log_id", "created_at")
+    ids = _pinned_head(keyed, [F.col("created_at").desc(), F.col("log_id").desc()], k, "log_id")
+    chosen = [r.log_id for r in ids.select("log_id").collect()]
+    head = ids.join(once(audit.filter(F.col("log_id").isin(chosen))), ["log_id", "created_at"])
     u = user_account.select(F.col("user_id").alias("_uid"), "username", "full_name")
     return head.join(u, head["user_id"] == u["_uid"], "left").select(
         F.col("position").cast("int").alias("position"), "log_id", "created_at", "user_id", "username", "full_name",

@@ -19,6 +19,7 @@ from haemoflow.functions.columns import (
     whole_percent,
 )
 from haemoflow.policy import GROUP_NAMES, POLICY
+from haemoflow.sources.tables import once
 
 
 def group_codes(spark: SparkSession) -> DataFrame:
@@ -89,7 +90,7 @@ def dashboard_kpis(donor, blood_request, hospital, donation_camp, invoice) -> Da
 def report_summary(donations: DataFrame, blood_request: DataFrame, donor: DataFrame) -> DataFrame:
     """Approved donations and units, all requests and all donors, in one row."""
     approved = F.col("status") == "Approved"
-    a = donations.agg(
+    a = once(donations, "donation_id", "status", "units_donated").agg(
         F.count_if(approved).cast("long").alias("approved_donations"),
         sum_or_zero(F.when(approved, F.col("units_donated"))).cast("decimal(14,2)").alias("approved_units"),
     )
@@ -102,7 +103,7 @@ def donations_by_group(donations: DataFrame) -> DataFrame:
     """Approved donations and units per donation group; units stay NULL for a group with none."""
     spark = donations.sparkSession
     agg = (
-        donations.filter(F.col("status") == "Approved")
+        once(donations.filter(F.col("status") == "Approved"), "donation_id", "blood_group_id", "units_donated")
         .groupBy("blood_group_id")
         .agg(F.count(F.lit(1)).alias("donations"), F.sum("units_donated").alias("units"))
     )
@@ -126,8 +127,11 @@ def trend_start(as_of) -> F.Column:
 def monthly_trend(donations: DataFrame, as_of, months: int = 6) -> DataFrame:
     """Approved donations per calendar month from as_of minus ``months`` months, with no upper bound."""
     monthly = (
-        donations.filter(
-            (F.col("status") == "Approved") & (F.col("donation_date") >= F.add_months(F.lit(as_of), -months))
+        once(
+            donations.filter(
+                (F.col("status") == "Approved") & (F.col("donation_date") >= F.add_months(F.lit(as_of), -months))
+            ),
+            "donation_id", "donation_date", "units_donated",
         )
         .groupBy(F.trunc("donation_date", "month").alias("month"))
         .agg(F.count(F.lit(1)).alias("donations"), F.sum("units_donated").alias("units"))
@@ -188,7 +192,7 @@ def billing_summary(invoice: DataFrame) -> DataFrame:
 
 def donor_totals(donor: DataFrame, donations: DataFrame, appointment: DataFrame) -> DataFrame:
     """Per donor: donations and units in any status, and Scheduled appointments."""
-    d = donations.groupBy("donor_id").agg(
+    d = once(donations, "donation_id", "donor_id", "units_donated").groupBy("donor_id").agg(
         F.count(F.lit(1)).alias("donations"), F.sum("units_donated").alias("units")
     )
     a = (
@@ -336,7 +340,7 @@ def approx_distinct_clients(audit: DataFrame, lg_config_k: int = 14) -> DataFram
     sketch's coupon list; large ones carry about 1.04 / sqrt(2^lg_config_k)
     relative standard error (0.8% at the default).
     """
-    return audit.groupBy(F.to_date("created_at").alias("day")).agg(
+    return once(audit, "log_id", "created_at", "ip_address").groupBy(F.to_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).cast("long").alias("entries"),
         F.hll_sketch_estimate(F.hll_sketch_agg("ip_address", lg_config_k)).cast("long").alias("clients"),
     )

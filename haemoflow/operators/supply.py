@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 from haemoflow.functions.columns import urgency_rank
 from haemoflow.functions.fold import MaxTree, fold_by_key
 from haemoflow.policy import POLICY
+from haemoflow.sources.tables import once
 
 
 # ------------------------------------------------------------------ admission
@@ -39,7 +40,7 @@ def admit_donations(donations: DataFrame, donor: DataFrame, cooldown_days: int =
         "donor_id", F.lit(True).alias("_known"),
         F.coalesce("is_eligible", F.lit(False)).alias("_flag"), F.col("last_donation_date").alias("_last"),
     )
-    att = donations.select("donation_id", "donor_id", "donation_date").join(d, "donor_id", "left")
+    att = once(donations, "donation_id", "donor_id", "donation_date").join(d, "donor_id", "left")
     qualifies = (
         F.coalesce("_known", F.lit(False))
         & F.coalesce("_flag", F.lit(False))
@@ -137,7 +138,7 @@ def post_donations_to_stock(donations: DataFrame, blood_inventory: DataFrame,
                             shelf_life_days: int = POLICY.shelf_life_days) -> DataFrame:
     """Credit every donation to a batch; one row per batch that received units."""
     moves = credit_postings(
-        donations.select("donation_id", "blood_group_id", "donation_date", "units_donated"), blood_inventory, shelf_life_days
+        once(donations, "donation_id", "blood_group_id", "donation_date", "units_donated"), blood_inventory, shelf_life_days
     )
     credited = moves.groupBy("blood_group_id", "inventory_id", "opened_on", "expiry_date").agg(
         F.sum("units_donated").alias("credited")
@@ -155,7 +156,7 @@ def record_donations(donations: DataFrame, donor: DataFrame, blood_inventory: Da
     decisions = admit_donations(donations, donor)
     admitted = donations.join(decisions.filter("admitted").select("donation_id"), "donation_id", "left_semi")
     moves = credit_postings(
-        admitted.select("donation_id", "donor_id", "blood_group_id", "donation_date", "units_donated"), blood_inventory
+        once(admitted, "donation_id", "donor_id", "blood_group_id", "donation_date", "units_donated"), blood_inventory
     )
     return moves.select(
         "donation_id", "donor_id", "blood_group_id", "units_donated", "inventory_id",

@@ -16,7 +16,7 @@ from haemoflow.policy import DEFAULT_AS_OF, DEFAULT_AS_OF_TS, POLICY
 from haemoflow.session import new_run_dir
 from haemoflow.sources import load
 from haemoflow.sources.schemas import TABLES
-from haemoflow.sources.tables import Tables
+from haemoflow.sources.tables import Tables, once
 from haemoflow.streaming import admissions, audit_activity, lockouts, stock
 
 
@@ -41,11 +41,11 @@ def dashboard_kpis(spark: SparkSession, base: str) -> DataFrame:
 
 def report_summary(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return reports.report_summary(t.donations, t.blood_request, t.donor)
+    return reports.report_summary(t.donation, t.blood_request, t.donor)
 
 
 def donations_by_group(spark: SparkSession, base: str) -> DataFrame:
-    return reports.donations_by_group(_t(spark, base).donations)
+    return reports.donations_by_group(_t(spark, base).donation)
 
 
 def requests_by_status(spark: SparkSession, base: str) -> DataFrame:
@@ -53,7 +53,7 @@ def requests_by_status(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_trend(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return reports.monthly_trend(_t(spark, base).donations, as_of)
+    return reports.monthly_trend(_t(spark, base).donation, as_of)
 
 
 def hospital_scorecard(spark: SparkSession, base: str) -> DataFrame:
@@ -71,7 +71,7 @@ def billing_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def donor_totals(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return reports.donor_totals(t.donor, t.donations, t.appointment)
+    return reports.donor_totals(t.donor, t.donation, t.appointment)
 
 
 def ngo_impact(spark: SparkSession, base: str) -> DataFrame:
@@ -90,7 +90,7 @@ def expiring_stock(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, days: in
 
 def report_chart_series(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _t(spark, base)
-    return reports.report_chart_series(t.donations, t.blood_inventory, t.blood_request, as_of)
+    return reports.report_chart_series(t.donation, t.blood_inventory, t.blood_request, as_of)
 
 
 def turnaround_quantiles(spark: SparkSession, base: str) -> DataFrame:
@@ -99,19 +99,19 @@ def turnaround_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_clients(spark: SparkSession, base: str) -> DataFrame:
-    return reports.approx_distinct_clients(_t(spark, base).audit)
+    return reports.approx_distinct_clients(_t(spark, base).audit_log)
 
 
 # ------------------------------------------------------------------ listings
 
 def donor_history(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return listings.donor_history(t.donor, t.donations)
+    return listings.donor_history(t.donor, t.donation)
 
 
 def donor_profile(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return listings.donor_profile(t.donor, t.donations, t.appointment)
+    return listings.donor_profile(t.donor, t.donation, t.appointment)
 
 
 def camp_listing(spark: SparkSession, base: str) -> DataFrame:
@@ -157,12 +157,12 @@ def appointment_worklist(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) ->
 def certificate_register(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, prefix: str = "DON",
                          fallback: str = "Blood Donation Centre") -> DataFrame:
     t = _t(spark, base)
-    return listings.certificate_register(t.donations, t.donor, as_of, prefix, fallback)
+    return listings.certificate_register(t.donation, t.donor, as_of, prefix, fallback)
 
 
 def same_day_collections(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return listings.same_day_collections(t.donations, t.donor)
+    return listings.same_day_collections(t.donation, t.donor)
 
 
 def request_details(spark: SparkSession, base: str) -> DataFrame:
@@ -188,7 +188,7 @@ def notification_outbox(spark: SparkSession, base: str) -> DataFrame:
 def account_visible_records(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return listings.account_visible_records(
-        t.user_account, t.hospital, t.donor, t.ngo, t.blood_request, t.invoice, t.appointment, t.donations,
+        t.user_account, t.hospital, t.donor, t.ngo, t.blood_request, t.invoice, t.appointment, t.donation,
         t.donation_camp,
     )
 
@@ -228,7 +228,7 @@ def top_hospitals(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
 
 def recent_donations(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     t = _t(spark, base)
-    return rankings.recent_donations(t.donations, t.donor, k)
+    return rankings.recent_donations(t.donation, t.donor, k)
 
 
 def recent_decided_requests(spark: SparkSession, base: str, k: int = 15) -> DataFrame:
@@ -238,17 +238,17 @@ def recent_decided_requests(spark: SparkSession, base: str, k: int = 15) -> Data
 
 def recent_activity(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     t = _t(spark, base)
-    return rankings.recent_activity(t.donations, t.donor, t.blood_request, t.hospital, k)
+    return rankings.recent_activity(t.donation, t.donor, t.blood_request, t.hospital, k)
 
 
 def activity_feed(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return rankings.activity_feed(t.donations, t.donor, t.blood_request, t.hospital)
+    return rankings.activity_feed(t.donation, t.donor, t.blood_request, t.hospital)
 
 
 def audit_trail(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
     t = _t(spark, base)
-    return rankings.audit_trail(t.audit, t.user_account, k)
+    return rankings.audit_trail(t.audit_log, t.user_account, k)
 
 
 def failed_login_watchlist(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF_TS) -> DataFrame:
@@ -280,7 +280,8 @@ def validate_hospitals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_donations(spark: SparkSession, base: str) -> DataFrame:
-    return quality.verdicts(_t(spark, base).donations, "donation_id", quality.donation_rules())
+    donations = once(_t(spark, base).donation, "donation_id", "donor_id", "units_donated")
+    return quality.verdicts(donations, "donation_id", quality.donation_rules())
 
 
 def validate_requests(spark: SparkSession, base: str) -> DataFrame:
@@ -322,29 +323,29 @@ def normalize_donors(spark: SparkSession, base: str) -> DataFrame:
 
 def donor_state_drift(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return quality.donor_state_drift(t.donor, t.donations)
+    return quality.donor_state_drift(t.donor, t.donation)
 
 
 def deletable_records(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return quality.deletable_records(t.donor, t.donations, t.appointment, t.hospital, t.blood_request, t.invoice)
+    return quality.deletable_records(t.donor, t.donation, t.appointment, t.hospital, t.blood_request, t.invoice)
 
 
 # ------------------------------------------------------------------ supply
 
 def admit_donations(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return supply.admit_donations(t.donations, t.donor).drop("donation_date")
+    return supply.admit_donations(t.donation, t.donor).drop("donation_date")
 
 
 def record_donations(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return supply.record_donations(t.donations, t.donor, t.blood_inventory)
+    return supply.record_donations(t.donation, t.donor, t.blood_inventory)
 
 
 def post_donations_to_stock(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return supply.post_donations_to_stock(t.donations, t.blood_inventory)
+    return supply.post_donations_to_stock(t.donation, t.blood_inventory)
 
 
 def allocate_requests(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -376,16 +377,16 @@ def billing_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ accounts
 
 def lockout_timeline(spark: SparkSession, base: str, threshold: int = POLICY.lockout_threshold) -> DataFrame:
-    return accounts.lockout_timeline(_t(spark, base).audit, threshold)
+    return accounts.lockout_timeline(_t(spark, base).audit_log, threshold)
 
 
 def rate_limit_breaches(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.rate_limit_breaches(_t(spark, base).audit)
+    return accounts.rate_limit_breaches(_t(spark, base).audit_log)
 
 
 def apply_account_transitions(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return accounts.apply_account_transitions(t.user_account, t.audit)
+    return accounts.apply_account_transitions(t.user_account, t.audit_log)
 
 
 # ------------------------------------------------------------------ sources

@@ -28,8 +28,11 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
 class Tables:
     """Lazy access to every table under one folder: ``Tables(spark, base).donor``.
 
-    ``donations`` and ``audit`` give one row per key: those extracts may
-    deliver a row twice, identical in every column.
+    ``donation`` and ``audit_log`` extracts may deliver a row twice,
+    identical in every column.  Operators remove such copies themselves with
+    ``once`` after filtering and projecting, which keeps filters in the scan
+    and deduplicates only the columns they use; ``donations`` and ``audit``
+    give whole deduplicated tables where every column is needed.
     """
 
     def __init__(self, spark: SparkSession, base: str, overrides: dict[str, DataFrame] | None = None):
@@ -49,22 +52,24 @@ class Tables:
 
     @property
     def donations(self) -> DataFrame:
-        """Donations once per donation_id (copies share every column)."""
-        return once_per_key(self.donation, "donation_id")
+        """All donation columns, once per donation_id."""
+        return self.donation.distinct()
 
     @property
     def audit(self) -> DataFrame:
-        """Audit entries once per log_id (copies share every column)."""
-        return once_per_key(self.audit_log, "log_id")
+        """All audit columns, once per log_id."""
+        return self.audit_log.distinct()
 
 
-def once_per_key(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key where equal keys mark identical copies.
+def once(df: DataFrame, *cols: str) -> DataFrame:
+    """Rows of ``df`` projected to ``cols`` (which must include the key) once each.
 
-    Planned as a partial/final hash aggregate, so copies collapse map-side
-    before the shuffle; unused columns are pruned from the aggregate.
+    For tables whose equal keys mark identical copies this is one row per
+    key.  Filters applied before it are exact (copies pass or fail
+    together) and reach the scan; the distinct is a hash aggregate on the
+    projected columns with map-side combining.
     """
-    return df.dropDuplicates([key])
+    return (df.select(*cols) if cols else df).distinct()
 
 
 def key_of(name: str) -> str:

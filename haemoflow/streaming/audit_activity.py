@@ -28,7 +28,7 @@ def window_counts(entries: DataFrame) -> DataFrame:
 
 def audit_activity(audit: DataFrame) -> DataFrame:
     """The same counts over a whole table (batch form)."""
-    return window_counts(_entries(audit.dropDuplicates(["log_id"])))
+    return window_counts(_entries(audit).distinct())
 
 
 def _entries(df: DataFrame) -> DataFrame:

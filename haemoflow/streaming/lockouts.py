@@ -84,7 +84,8 @@ def _lockout_state_fn(threshold: int, lock_us: int):
 
 def lockouts_stream(audit: DataFrame, threshold: int = POLICY.lockout_threshold,
                     lock_minutes: int = POLICY.lockout_minutes, delay: str = "1 day") -> DataFrame:
-    ev = lockout_events(audit.withWatermark("created_at", delay), keep_time=True)
+    # Repeats are dropped inside the state function (by log_id), not by an unbounded distinct.
+    ev = lockout_events(audit.withWatermark("created_at", delay), keep_time=True, dedupe=False)
     return ev.groupBy("user_id").applyInPandasWithState(
         _lockout_state_fn(threshold, lock_minutes * 60_000_000), OUTPUT, STATE, "update",
         GroupStateTimeout.EventTimeTimeout,
