@@ -1,108 +1,58 @@
 """Donation admission as a stream: exact for any arrival order.
 
-A donor's decisions depend only on its attempts and its stored state: the
-admitted attempt is the earliest qualifying one.  State per donor holds its
-attempts (bounded by how often one person gives) and the decision last
-emitted for each; when a late attempt changes the earliest qualifying one,
-the attempts whose decision changed are emitted again, and the latest row
-per donation is the answer.
+A donor's decisions depend only on its own attempts and stored state (the
+admitted attempt is its earliest qualifying one), so each micro-batch
+stores its new attempts once per donation_id in an attempts table bucketed
+by donor, then re-decides every attempt of the donors it touched with the
+batch admission operator and writes those decisions as the batch's
+version.  The latest version per donation is the answer.  Work per batch
+is bounded by the touched donors' histories (how often one person gives),
+all of it JVM-side; batch folders are overwritten on replay, so restarts
+neither lose nor repeat output.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from haemoflow.policy import POLICY
+from haemoflow.operators.supply import admit_donations
 from haemoflow.session import new_run_dir
-from haemoflow.sources.tables import read_table
-from haemoflow.streaming.common import batch_folder_writer, latest, run_until_caught_up, stream_table
-
-OUTPUT = "donation_id long, donor_id long, admitted boolean, reason string, _seq long"
-STATE = "known boolean, flag boolean, last_day long, ids array<long>, days array<long>, reasons array<string>"
-
-_EPOCH = dt.date(1970, 1, 1)
+from haemoflow.sources.tables import once, read_table
+from haemoflow.streaming.common import latest, run_until_caught_up, stream_table
 
+BUCKETS = 64
 
-def _decide(known, flag, last_day, attempts, cooldown):
-    """{donation_id: reason} for a donor's attempts (None = admitted)."""
-    if not known:
-        return {i: "unknown_donor" for i, _ in attempts}
-    if not flag:
-        return {i: "not_eligible" for i, _ in attempts}
-    qualifying = [(d, i) for i, d in attempts if last_day is None or d - last_day > cooldown]
-    first = min(qualifying) if qualifying else None
-    out = {}
-    for i, d in attempts:
-        if first is not None and (d, i) == first:
-            out[i] = None
-        elif first is not None and (d, i) > first:
-            out[i] = "not_eligible"
-        else:
-            out[i] = "cooldown"
-    return out
 
+def _bucket():
+    return F.pmod(F.xxhash64("donor_id"), F.lit(BUCKETS)).cast("int")
 
-def _admission_state_fn(cooldown: int):
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        donor_id = int(key[0])
-        if state.exists:
-            known, flag, last_day, ids, days, reasons = state.get
-            ids, days, reasons = list(ids), list(days), list(reasons)
-        else:
-            known = flag = last_day = None
-            ids, days, reasons = [], [], []
-        seen = set(ids)
-        for pdf in pdfs:
-            for row in pdf.itertuples(index=False):
-                if known is None:
-                    known = bool(row.known)
-                    flag = bool(row.flag) if row.flag is not None and not pd.isna(row.flag) else False
-                    last_day = None if row.last_day is None or pd.isna(row.last_day) else int(row.last_day)
-                if int(row.donation_id) not in seen:
-                    seen.add(int(row.donation_id))
-                    ids.append(int(row.donation_id))
-                    days.append(int(row.day))
-                    reasons.append("\x00")  # never emitted yet
-        decided = _decide(known, flag, last_day, list(zip(ids, days)), cooldown)
-        out_ids, out_reason = [], []
-        for k, i in enumerate(ids):
-            r = decided[i]
-            previous = reasons[k]
-            if previous == "\x00" or (previous or None) != r:
-                out_ids.append(i)
-                out_reason.append(r)
-                reasons[k] = r if r is not None else ""
-        state.update((known, flag, last_day, ids, days, reasons))
-        if out_ids:
-            yield pd.DataFrame({
-                "donation_id": out_ids, "donor_id": [donor_id] * len(out_ids),
-                "admitted": [r is None for r in out_reason], "reason": out_reason,
-                "_seq": list(range(len(out_ids))),
-            })
 
-    return fn
+def _batch_writer(donor: DataFrame, run: str):
+    store, decisions = f"{run}/attempts", f"{run}/decisions"
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = once(batch, "donation_id", "donor_id", "donation_date").withColumn("bucket", _bucket()).persist()
+        # One row per touched bucket: bounded by BUCKETS.
+        buckets = [r.bucket for r in fresh.select("bucket").distinct().collect()]
+        if not buckets:
+            fresh.unpersist()
+            return
+        try:
+            earlier = spark.read.parquet(store).filter((F.col("batch_id") < batch_id) & F.col("bucket").isin(buckets))
+            new = fresh.join(earlier.select("donation_id"), "donation_id", "left_anti")
+        except Exception:
+            earlier, new = None, fresh
+        new.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/batch_id={batch_id}")
+        touched = fresh.select("donor_id").distinct()
+        history = spark.read.parquet(store).filter((F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets)) \
+            .join(touched, "donor_id", "left_semi")
+        decided = admit_donations(history, donor).drop("donation_date")
+        decided.withColumn("_seq", F.lit(0).cast("long")).write.mode("overwrite").parquet(f"{decisions}/batch_id={batch_id}")
+        fresh.unpersist()
 
-def admissions_stream(donations: DataFrame, donor: DataFrame, cooldown_days: int = POLICY.cooldown_days) -> DataFrame:
-    """Admission decisions (new or changed) per micro-batch."""
-    d = donor.select(
-        "donor_id", F.lit(True).alias("known"), F.col("is_eligible").alias("flag"),
-        F.datediff("last_donation_date", F.lit(_EPOCH)).cast("long").alias("last_day"),
-    )
-    rows = donations.select(
-        "donation_id", "donor_id", F.datediff("donation_date", F.lit(_EPOCH)).cast("long").alias("day")
-    ).join(d, "donor_id", "left").select(
-        "donation_id", "donor_id", "day", F.coalesce("known", F.lit(False)).alias("known"), "flag", "last_day"
-    )
-    return rows.groupBy("donor_id").applyInPandasWithState(
-        _admission_state_fn(cooldown_days), OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    return write
 
 
 def stream_admissions(spark: SparkSession, source: str, base: str, run_dir: str | None = None) -> DataFrame:
@@ -113,6 +63,6 @@ def stream_admissions(spark: SparkSession, source: str, base: str, run_dir: str
     per donation.
     """
     run = run_dir or new_run_dir(spark, "stream-admissions")
-    out = admissions_stream(stream_table(spark, source, "donation"), read_table(spark, base, "donor"))
-    run_until_caught_up(out, batch_folder_writer(f"{run}/decisions"), f"{run}/checkpoint", "update")
+    donor = read_table(spark, base, "donor")
+    run_until_caught_up(stream_table(spark, source, "donation"), _batch_writer(donor, run), f"{run}/checkpoint")
     return latest(spark, f"{run}/decisions", ["donation_id"], ["donation_id", "donor_id", "admitted", "reason"])
