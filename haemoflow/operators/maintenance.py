@@ -70,6 +70,16 @@ APPEND_RULES = {
         "defaults": {"expected_donors": 0, "actual_donors": 0, "units_collected": 0, "status": "Upcoming"},
     },
 }
+# Unique codes without accents (phones, licence and registration numbers)
+# compare in lower case; names, e-mails and usernames under the
+# accent-insensitive collation, whose keys are several times dearer to compute.
+CODE_COLUMNS = {"phone", "license_number", "registration_number"}
+
+
+def match_key(c: str):
+    return F.lower(F.col(c)) if c in CODE_COLUMNS else ci_ai(c)
+
+
 TIMESTAMP_DEFAULT = {"donor": "created_at", "hospital": "registered_at", "donation_camp": "created_at"}
 DATE_DEFAULT = {"blood_request": "request_date"}
 
@@ -104,30 +114,33 @@ def first_on_every_key(cands: DataFrame, keys: list[str], spark: SparkSession) -
     """
     accepted_parts, refused_parts = [], []
     ensure_checkpoint_dir(spark)
-    remaining = cands.checkpoint(eager=True)
+    remaining = cands
     while True:
         flags = []
         r = remaining
         for k in keys:
-            first = r.filter(F.col(k).isNotNull()).groupBy(ci_ai(k).alias(f"_k_{k}")).agg(F.min("seq").alias(f"_m_{k}"))
-            r = r.join(first, ci_ai(F.col(k)) == F.col(f"_k_{k}"), "left")
+            first = r.filter(F.col(k).isNotNull()).groupBy(match_key(k).alias(f"_k_{k}")).agg(F.min("seq").alias(f"_m_{k}"))
+            r = r.join(first, match_key(k) == F.col(f"_k_{k}"), "left")
             flags.append(F.col(f"_m_{k}").isNull() | (F.col(f"_m_{k}") == F.col("seq")))
         winners_mask = reduce(lambda a, b: a & b, flags, F.lit(True))
-        tagged = r.withColumn("_win", winners_mask)
-        winners = tagged.filter("_win").select(*cands.columns)
-        if not winners.take(1):
+        # One materialisation per round; later reads of this round are cheap scans.
+        tagged = r.select(*cands.columns, winners_mask.alias("_win")).checkpoint(eager=True)
+        winners = tagged.filter("_win").drop("_win")
+        rest = tagged.filter(~F.col("_win")).drop("_win")
+        if winners.isEmpty():
             break
         accepted_parts.append(winners)
-        rest = tagged.filter(~F.col("_win")).select(*cands.columns)
+        if rest.isEmpty():
+            break
         clash = None
         for k in keys:
-            hit = rest.join(winners.select(ci_ai(k).alias("_w")).filter(F.col("_w").isNotNull()),
-                            ci_ai(F.col(k)) == F.col("_w"), "left_semi")
+            hit = rest.join(winners.select(match_key(k).alias("_w")).filter(F.col("_w").isNotNull()),
+                            match_key(k) == F.col("_w"), "left_semi")
             part = _refusal(hit, F.lit(f"duplicate_{k}"))
             clash = part if clash is None else clash.unionByName(part)
         clash = clash.groupBy("seq").agg(F.min("reason").alias("reason"))
         refused_parts.append(clash)
-        remaining = rest.join(clash.select("seq"), "seq", "left_anti").checkpoint(eager=True)
+        remaining = rest.join(clash.select("seq"), "seq", "left_anti")
     empty_acc = cands.limit(0)
     empty_ref = cands.select("seq", F.lit(None).cast("string").alias("reason")).limit(0)
     return (reduce(DataFrame.unionByName, accepted_parts, empty_acc),
@@ -141,26 +154,25 @@ def append_records(tables: dict[str, DataFrame], name: str, rows: DataFrame, as_
     key = KEYS[name]
     current = tables[name]
     cands = _conform(rows, name, as_of)
-    refused = []
     missing = F.lit(None).cast("string")
     for c in reversed(rules["required"]):
         missing = F.when(F.col(c).isNull(), F.lit(f"missing_{c}")).otherwise(missing)
     if "blood_group_id" in cands.columns:
         missing = F.when(F.col("blood_group_id").isNotNull() & ~F.col("blood_group_id").between(1, 8),
                          F.lit("unknown_blood_group_id")).otherwise(missing)
-    cands = cands.withColumn("_why", missing)
-    refused.append(_refusal(cands.filter(F.col("_why").isNotNull()), F.col("_why")))
-    cands = cands.filter(F.col("_why").isNull()).drop("_why")
+    reasons = [missing]
+    # One left join per check against a distinct key set keeps the plan linear.
     for c, parent in rules["refs"].items():
-        pk = tables[parent].select(F.col(KEYS[parent]).alias("_pk"))
-        bad = cands.filter(F.col(c).isNotNull()).join(pk, F.col(c) == F.col("_pk"), "left_anti")
-        refused.append(_refusal(bad, F.lit(f"unknown_{c}")))
-        cands = cands.join(bad.select("seq"), "seq", "left_anti")
+        pk = tables[parent].select(F.col(KEYS[parent]).alias(f"_pk_{c}")).distinct()
+        cands = cands.join(pk, F.col(c) == F.col(f"_pk_{c}"), "left")
+        reasons.append(F.when(F.col(c).isNotNull() & F.col(f"_pk_{c}").isNull(), F.lit(f"unknown_{c}")))
     for c in rules["unique"]:
-        taken = current.select(ci_ai(c).alias("_t")).filter(F.col("_t").isNotNull()).distinct()
-        bad = cands.join(taken, ci_ai(F.col(c)) == F.col("_t"), "left_semi")
-        refused.append(_refusal(bad, F.lit(f"duplicate_{c}")))
-        cands = cands.join(bad.select("seq"), "seq", "left_anti")
+        taken = current.select(match_key(c).alias(f"_t_{c}")).filter(F.col(f"_t_{c}").isNotNull()).distinct()
+        cands = cands.join(taken, match_key(c) == F.col(f"_t_{c}"), "left")
+        reasons.append(F.when(F.col(f"_t_{c}").isNotNull(), F.lit(f"duplicate_{c}")))
+    checked = cands.withColumn("_why", F.coalesce(*reasons))
+    refused = [checked.filter(F.col("_why").isNotNull()).select("seq", F.col("_why").alias("reason"))]
+    cands = checked.filter(F.col("_why").isNull()).select("seq", *schema(name).fieldNames())
     accepted, clashes = first_on_every_key(cands, rules["unique"], spark) if rules["unique"] else (cands, None)
     if clashes is not None:
         refused.append(clashes)
@@ -225,15 +237,16 @@ def onboard_accounts(tables: dict[str, DataFrame], signups: DataFrame, as_of) ->
     per table and the refusals.
     """
     spark = signups.sparkSession
-    bad_role = signups.filter(~F.coalesce(F.col("role").isin(*SIGNUP_ENTITY), F.lit(False)))
-    refused = [_refusal(bad_role, F.lit("role"))]
-    cands = signups.join(bad_role.select("seq"), "seq", "left_anti")
     users = tables["user_account"]
+    cands = signups
+    reasons = [F.when(~F.coalesce(F.col("role").isin(*SIGNUP_ENTITY), F.lit(False)), F.lit("role"))]
     for c in ("username", "email"):
-        taken = users.select(ci_ai(c).alias("_t")).filter(F.col("_t").isNotNull()).distinct()
-        bad = cands.join(taken, ci_ai(F.col(c)) == F.col("_t"), "left_semi")
-        refused.append(_refusal(bad, F.lit(f"duplicate_{c}")))
-        cands = cands.join(bad.select("seq"), "seq", "left_anti")
+        taken = users.select(ci_ai(c).alias(f"_t_{c}")).filter(F.col(f"_t_{c}").isNotNull()).distinct()
+        cands = cands.join(taken, ci_ai(F.col(c)) == F.col(f"_t_{c}"), "left")
+        reasons.append(F.when(F.col(f"_t_{c}").isNotNull(), F.lit(f"duplicate_{c}")))
+    checked = cands.withColumn("_why", F.coalesce(*reasons))
+    refused = [checked.filter(F.col("_why").isNotNull()).select("seq", F.col("_why").alias("reason"))]
+    cands = checked.filter(F.col("_why").isNull()).select(*signups.columns)
     accepted, clashes = first_on_every_key(cands, ["username", "email"], spark)
     refused.append(clashes)
     top = users.agg(F.coalesce(F.max("user_id"), F.lit(0)).alias("_top"))
