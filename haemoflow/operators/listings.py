@@ -418,3 +418,15 @@ def search_donors(donor: DataFrame, term: str | None = None, group_id: int | Non
     return donor.filter(cond).select(
         "donor_id", "first_name", "last_name", "phone", "email", "blood_group_id", "is_eligible"
     )
+
+
+def lookup(table: DataFrame, keys: DataFrame, on: str, ignore_case_and_accents: bool = False) -> DataFrame:
+    """Rows of ``table`` whose ``on`` column matches any value in ``keys`` (column ``on``).
+
+    A semi-join against the distinct keys: the whole key table is resolved
+    in one shuffle (or a broadcast when adaptive execution finds it small).
+    """
+    k = keys.select(F.col(on).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
+    if ignore_case_and_accents:
+        return table.join(k, ci_ai(F.col(on)) == ci_ai(F.col("_key")), "left_semi")
+    return table.join(k, F.col(on) == F.col("_key"), "left_semi")

@@ -313,3 +313,20 @@ def delete_rows(tables: dict[str, DataFrame], name: str, keys: DataFrame) -> dic
             if c == "hospital_id" else F.col(c) for c in camps.columns
         ])
     return out
+
+
+# ------------------------------------------------------------------ request decisions
+
+def reject_requests(blood_request: DataFrame, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Reject the requests named in ``decisions`` (request_id, seq), whatever their status.
+
+    Rejection neither restocks nor voids an invoice.  Returns the new
+    request table and one row per applied rejection with the earlier status.
+    """
+    asked = decisions.groupBy("request_id").agg(F.max("seq").alias("seq"))
+    j = blood_request.join(asked, "request_id", "left")
+    hit = F.col("seq").isNotNull()
+    table = j.select(*[F.when(hit, F.lit("Rejected")).otherwise(F.col(c)).alias(c) if c == "status" else F.col(c)
+                       for c in blood_request.columns])
+    applied = j.filter(hit).select("request_id", "seq", F.col("status").alias("earlier_status"))
+    return table, applied

@@ -344,3 +344,13 @@ def approx_distinct_clients(audit: DataFrame, lg_config_k: int = 14) -> DataFram
         F.count(F.lit(1)).cast("long").alias("entries"),
         F.hll_sketch_estimate(F.hll_sketch_agg("ip_address", lg_config_k)).cast("long").alias("clients"),
     )
+
+
+def expired_stock_by_month(blood_inventory: DataFrame, as_of) -> DataFrame:
+    """Units lost to expiry: batches that expired on or before as_of with units left,
+    per blood group and month of expiry."""
+    lost = blood_inventory.filter((F.col("expiry_date") <= F.lit(as_of)) & (F.col("units_available") > 0))
+    return lost.groupBy("blood_group_id", F.date_format("expiry_date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).cast("long").alias("batches"),
+        F.sum("units_available").cast("decimal(18,2)").alias("units"),
+    ).select("blood_group_id", group_name("blood_group_id").alias("group_name"), "month", "batches", "units")

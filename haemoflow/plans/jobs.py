@@ -421,3 +421,7 @@ def stream_stock(spark: SparkSession, base: str) -> DataFrame:
     """Runs the stock stream over the donation extracts in ``base``; returns the allocations made."""
     out = stock.stream_stock(spark, base, base)
     return out["allocations"].select("request_id", "inventory_id", "balance_after", "as_of", "batch_id")
+
+
+def expired_stock_by_month(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.expired_stock_by_month(_t(spark, base).blood_inventory, as_of)

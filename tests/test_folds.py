@@ -206,3 +206,21 @@ def test_rate_window_opens_at_first_hit(spark):
     ev.append((99, 1, "LOGIN_FAILED", None, None, None, "1.2.3.4", t0 + dt.timedelta(minutes=15)))
     out = accounts.rate_limit_breaches(audit_df(spark, ev)).collect()
     assert [(r["class"], r.log_id, r.hit_number) for r in out] == [("login", 10, 11)]
+
+
+def test_rejection_ignores_status_and_reports_it(spark):
+    from haemoflow.operators import maintenance
+
+    req = request_df(spark, [(1, 1, 1, Decimal("1"), "Normal", "Approved", D, None),
+                             (2, 1, 1, Decimal("1"), "Normal", "Pending", D, None)])
+    table, applied = maintenance.reject_requests(req, spark.createDataFrame([(1, 5)], "request_id long, seq long"))
+    assert {r.request_id: r.status for r in table.collect()} == {1: "Rejected", 2: "Pending"}
+    assert [(r.request_id, r.earlier_status) for r in applied.collect()] == [(1, "Approved")]
+
+
+def test_lookup_by_phone_for_a_table_of_keys(spark):
+    from haemoflow.operators.listings import lookup
+
+    donors = spark.createDataFrame([(1, "9000000001"), (2, "9000000002")], "donor_id long, phone string")
+    keys = spark.createDataFrame([("9000000002",), ("9000000002",), (None,)], "phone string")
+    assert [r.donor_id for r in lookup(donors, keys, "phone").collect()] == [2]
