@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from haemoflow.functions.text import fold
 from haemoflow.policy import GROUP_NAMES
 
 # Leading/trailing white space as a browser's String.trim removes it:
@@ -15,7 +16,6 @@ from haemoflow.policy import GROUP_NAMES
 WS_CLASS = r"[\t\n\x0B\f\r\x{FEFF}\p{Zs}\x{2028}\x{2029}]"
 TRIM_PATTERN = rf"^{WS_CLASS}+|{WS_CLASS}+$"
 
-CI_AI = "UNICODE_CI_AI"
 
 
 def col(c: str | Column) -> Column:
@@ -48,8 +48,13 @@ def is_blank(c: str | Column) -> Column:
 
 
 def ci_ai(c: str | Column) -> Column:
-    """The text under a case- and accent-insensitive collation (spaces count)."""
-    return F.collate(col(c), CI_AI)
+    """A case- and accent-insensitive key for the text (spaces count).
+
+    The key is plain folded text (lower case, accents removed), so joins
+    and groupings on it stay hash-based; a collated string would sort and
+    compare through the collator, several times dearer per row.
+    """
+    return fold(col(c))
 
 
 def same_text_ci_ai(a: str | Column, b: str | Column) -> Column:

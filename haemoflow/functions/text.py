@@ -1,9 +1,9 @@
-"""Case- and accent-folding for wildcard search.
+"""Case- and accent-folding for matching and search.
 
-Spark's accent-insensitive collation serves equality and joins but not
-LIKE patterns, so searches compare folded text instead: lower case,
-precomposed Latin letters replaced by their base letter, combining marks
-removed.  The letter table is generated from Unicode decompositions.
+Folded text -- lower case, precomposed Latin letters replaced by their
+base letter, combining marks removed -- is the key for case- and
+accent-insensitive equality, joins, ordering and LIKE patterns.  The
+letter table is generated from Unicode decompositions.
 """
 
 from __future__ import annotations

@@ -212,7 +212,7 @@ def roster_summary(appointment: DataFrame, donor: DataFrame, as_of, site: str =
 def appointment_worklist(hospital: DataFrame, appointment: DataFrame, donor: DataFrame, as_of) -> DataFrame:
     """Scheduled appointments booked under each hospital's name, with timing tags and counts.
 
-    The text join runs on the collation key of name and location, so it is
+    The text join runs on the folded text of name and location, so it is
     an ordinary hash-partitioned equi-join.
     """
     a = appointment.filter(F.col("status") == "Scheduled")
@@ -284,7 +284,7 @@ def directory_listing(hospital: DataFrame, ngo: DataFrame, donor: DataFrame) ->
 def booking_locations(hospital: DataFrame, donation_camp: DataFrame, site: str = POLICY.main_site) -> DataFrame:
     """Places a donor can book: the site, distinct hospital names, then active camps by date."""
     spark = hospital.sparkSession
-    # Hospital names in collated order; an exact repeat of an earlier entry
+    # Hospital names in folded order; an exact repeat of an earlier entry
     # (the site or an earlier name) is dropped, keeping the first occurrence.
     names = hospital.select(
         F.lit(1).alias("section"), ci_ai("name").alias("_k1"), F.col("hospital_id").alias("_k2"),
@@ -370,7 +370,7 @@ def account_visible_records(
 def lookup_accounts(user_account: DataFrame, keys: DataFrame) -> DataFrame:
     """Resolve a table of keys (column ``lookup_key``) to accounts by username or e-mail.
 
-    Two equi-joins on collation keys (one per column) replace an OR join;
+    Two equi-joins on folded keys (one per column) replace an OR join;
     a key matching both columns of one account reports 'username'.
     """
     k = keys.select("lookup_key").filter(F.col("lookup_key").isNotNull()).distinct()

@@ -71,8 +71,7 @@ APPEND_RULES = {
     },
 }
 # Unique codes without accents (phones, licence and registration numbers)
-# compare in lower case; names, e-mails and usernames under the
-# accent-insensitive collation, whose keys are several times dearer to compute.
+# compare in lower case; names, e-mails and usernames by folded text.
 CODE_COLUMNS = {"phone", "license_number", "registration_number"}
 
 
