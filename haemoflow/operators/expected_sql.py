@@ -1,4 +1,4 @@
-"""Reference SQL for queries whose result plain SQL can state.
+"""Expected results, as SQL, for queries whose result plain SQL can state.
 
 Each ``sql/<query>.sql`` file computes, over views named after the
 tables, the same rows as the job of that name with its default
@@ -12,7 +12,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

@@ -297,9 +297,9 @@ def delete_rows(tables: dict[str, DataFrame], name: str, keys: DataFrame) -> dic
     """
     key = KEYS[name]
     kind = {"donor": "donor", "hospital": "hospital"}[name]
-    verdict = deletable_records(tables["donor"], tables["donation"], tables["appointment"], tables["hospital"],
+    decided = deletable_records(tables["donor"], tables["donation"], tables["appointment"], tables["hospital"],
                                 tables["blood_request"], tables["invoice"]).filter(F.col("record_type") == kind)
-    asked = keys.select(key).distinct().join(verdict.select(F.col("record_id").alias(key), "deletable", "reason"), key, "left")
+    asked = keys.select(key).distinct().join(decided.select(F.col("record_id").alias(key), "deletable", "reason"), key, "left")
     refused = asked.filter(~F.coalesce("deletable", F.lit(False))).select(
         key, F.coalesce("reason", F.lit("unknown_key")).alias("reason"))
     gone = asked.filter("deletable").select(key)

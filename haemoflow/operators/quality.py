@@ -49,7 +49,7 @@ def first_failure(rules: Sequence[tuple[str, Column]]) -> Column:
     return F.coalesce(*[F.when(F.coalesce(bad, F.lit(False)), F.lit(code)) for code, bad in rules])
 
 
-def verdicts(df: DataFrame, key: str, rules: Sequence[tuple[str, Column]]) -> DataFrame:
+def rule_results(df: DataFrame, key: str, rules: Sequence[tuple[str, Column]]) -> DataFrame:
     """One row per input row: key, valid, reason."""
     reason = first_failure(rules)
     return df.select(F.col(key), reason.isNull().alias("valid"), reason.alias("reason"))

@@ -268,32 +268,32 @@ def donor_search_page(spark: SparkSession, base: str, term: str | None = "a", gr
 # ------------------------------------------------------------------ quality
 
 def validate_accounts(spark: SparkSession, base: str) -> DataFrame:
-    return quality.verdicts(_t(spark, base).user_account, "user_id", quality.account_rules())
+    return quality.rule_results(_t(spark, base).user_account, "user_id", quality.account_rules())
 
 
 def validate_donors(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return quality.verdicts(_t(spark, base).donor, "donor_id", quality.donor_rules(as_of))
+    return quality.rule_results(_t(spark, base).donor, "donor_id", quality.donor_rules(as_of))
 
 
 def validate_hospitals(spark: SparkSession, base: str) -> DataFrame:
-    return quality.verdicts(_t(spark, base).hospital, "hospital_id", quality.hospital_rules())
+    return quality.rule_results(_t(spark, base).hospital, "hospital_id", quality.hospital_rules())
 
 
 def validate_donations(spark: SparkSession, base: str) -> DataFrame:
     donations = once(_t(spark, base).donation, "donation_id", "donor_id", "units_donated")
-    return quality.verdicts(donations, "donation_id", quality.donation_rules())
+    return quality.rule_results(donations, "donation_id", quality.donation_rules())
 
 
 def validate_requests(spark: SparkSession, base: str) -> DataFrame:
-    return quality.verdicts(_t(spark, base).blood_request, "request_id", quality.request_rules())
+    return quality.rule_results(_t(spark, base).blood_request, "request_id", quality.request_rules())
 
 
 def validate_appointments(spark: SparkSession, base: str) -> DataFrame:
-    return quality.verdicts(_t(spark, base).appointment, "appointment_id", quality.appointment_rules())
+    return quality.rule_results(_t(spark, base).appointment, "appointment_id", quality.appointment_rules())
 
 
 def validate_camps(spark: SparkSession, base: str) -> DataFrame:
-    return quality.verdicts(_t(spark, base).donation_camp, "camp_id", quality.camp_rules())
+    return quality.rule_results(_t(spark, base).donation_camp, "camp_id", quality.camp_rules())
 
 
 def _all(spark: SparkSession, base: str) -> dict[str, DataFrame]:

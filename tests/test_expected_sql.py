@@ -1,8 +1,8 @@
-"""Every job with a reference SQL file returns the same rows as DuckDB on that SQL."""
+"""Every job with an expected-result SQL file returns the same rows as DuckDB running that SQL."""
 
 import pytest
 
-from haemoflow.operators.reference_sql import available, reference_sql
+from haemoflow.operators.expected_sql import available, expected_sql
 from haemoflow.plans import jobs
 
 from .compare import columns_of_duck, duck, rows_of_duck, rows_of_spark
@@ -26,7 +26,7 @@ def dataset(request, data_root):
 def test_matches_reference(spark, dataset, name):
     df = getattr(jobs, name)(spark, dataset)
     con = duck(dataset)
-    sql = reference_sql(name)
+    sql = expected_sql(name)
     assert df.columns == columns_of_duck(con, sql)
     got, want = rows_of_spark(df), rows_of_duck(con, sql)
     assert len(got) == len(want)

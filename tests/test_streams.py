@@ -12,7 +12,7 @@ from haemoflow.plans import jobs
 from haemoflow.streaming import admissions, audit_activity, lockouts
 
 from .compare import duck, norm, rows_of_duck
-from haemoflow.operators.reference_sql import reference_sql
+from haemoflow.operators.expected_sql import expected_sql
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +64,7 @@ def test_audit_activity_stream_equals_sql_with_restart(spark, base):
     audit_activity.stream_audit_activity(spark, src, run_dir=run)
     feed(paths, 4)
     got = audit_activity.stream_audit_activity(spark, src, run_dir=run)
-    want = rows_of_duck(duck(base), reference_sql("stream_audit_activity"))
+    want = rows_of_duck(duck(base), expected_sql("stream_audit_activity"))
     assert multiset(got.collect()) == want
 
 
