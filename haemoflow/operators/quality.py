@@ -244,24 +244,28 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Key values held by more than one row, with copies and distinct versions.
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Key values held by more than one row: key, copies, versions.
 
-    Rows are first collapsed to (key, row hash, copies) in a partial
-    aggregate, so a key repeated many times costs one row per version.
+    Counting per key first shuffles only (key, count) partials; whole rows
+    are compared only for the few keys held more than once, so long text
+    columns of a large table never cross a shuffle.
     """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    held = df.join(counts.select(key), df[key].eqNullSafe(counts[key]), "left_semi")
+    versions = held.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
+    return counts.join(versions, counts[key].eqNullSafe(versions[key])).select(
+        counts[key].alias(key), F.col("copies").cast("long"), F.col("versions").cast("long")
+    )
+
+
+def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Key values held by more than one row in any table, with copies and distinct versions."""
     parts = []
     for name, df in tables.items():
         key = KEYS[name]
-        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        per_key = versions.groupBy(key).agg(
-            F.sum("_n").cast("long").alias("copies"), F.count(F.lit(1)).cast("long").alias("versions")
-        )
-        parts.append(
-            per_key.filter(F.col("copies") > 1).select(
-                F.lit(name).alias("table_name"), F.col(key).alias("key_value"), "copies", "versions"
-            )
-        )
+        parts.append(repeated_keys(df, key).select(
+            F.lit(name).alias("table_name"), F.col(key).alias("key_value"), "copies", "versions"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -299,13 +303,14 @@ def check_integrity(tables: dict[str, DataFrame]) -> DataFrame:
                 F.lit(name).alias("table_name"), F.col("f.t").alias("constraint_type"), F.col("f.c").alias("constraint_name"),
                 "record_key", F.lit(None).cast("string").alias("detail"),
             ))
-        # primary key: a key held by different rows (exact repeats are one row)
-        pk = df.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(
-            (F.col("_n") > 1) | F.col(key).isNull()
+        # primary key: a key held by different rows (exact repeats are one row), or a NULL key
+        pk = repeated_keys(df, key).filter(F.col("versions") > 1).select(key, "versions").unionByName(
+            df.filter(F.col(key).isNull()).agg(F.count(F.lit(1)).alias("versions")).filter(F.col("versions") > 0)
+            .select(F.lit(None).cast("long").alias(key), F.col("versions").cast("long"))
         )
         parts.append(pk.select(
             F.lit(name).alias("table_name"), F.lit("primary_key").alias("constraint_type"), F.lit(key).alias("constraint_name"),
-            F.col(key).alias("record_key"), F.concat(F.col("_n").cast("string"), F.lit(" versions")).alias("detail"),
+            F.col(key).alias("record_key"), F.concat(F.col("versions").cast("string"), F.lit(" versions")).alias("detail"),
         ))
         for cols in UNIQUE.get(name, []):
             present = df.select(key, *cols).distinct()

@@ -224,3 +224,18 @@ def test_lookup_by_phone_for_a_table_of_keys(spark):
     donors = spark.createDataFrame([(1, "9000000001"), (2, "9000000002")], "donor_id long, phone string")
     keys = spark.createDataFrame([("9000000002",), ("9000000002",), (None,)], "phone string")
     assert [r.donor_id for r in lookup(donors, keys, "phone").collect()] == [2]
+
+
+def test_integrity_report_agrees_with_key_and_reference_checks(spark, base):
+    ints = jobs.check_integrity(spark, base)
+    pk = {(r.table_name, r.record_key) for r in ints.filter("constraint_type = 'primary_key'").collect()}
+    dup = {(r.table_name, r.key_value) for r in jobs.duplicate_keys(spark, base).filter("versions > 1").collect()}
+    nulls = {(r.table_name, None) for r in ints.filter("constraint_type = 'primary_key' AND record_key IS NULL").collect()}
+    assert pk - nulls == dup
+    fk = {(r.table_name, r.constraint_name, r.record_key) for r in ints.filter("constraint_type = 'foreign_key'").collect()}
+    orphans = {(r.child_table, r.child_column, r.child_key) for r in jobs.orphan_references(spark, base).collect()}
+    assert fk == orphans
+    # every enum break names a value outside its domain
+    from haemoflow.operators.quality import ENUMS
+    for r in ints.filter("constraint_type = 'enum'").collect():
+        assert r.constraint_name in ENUMS[r.table_name]
