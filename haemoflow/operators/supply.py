@@ -63,6 +63,58 @@ def admit_donations(donations: DataFrame, donor: DataFrame, cooldown_days: int =
     return j.select("donation_id", "donor_id", reason.isNull().alias("admitted"), reason.alias("reason"), "donation_date")
 
 
+def _cooldown_fold(cooldown: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        donor, last = None, None
+        for pdf in batches:
+            ids, donors, reasons = [], [], []
+            d = pdf["donor_id"].tolist()
+            day = pdf["day"].tolist()
+            known = pdf["_known"].tolist()
+            flag = pdf["_flag"].tolist()
+            start = pdf["_last"].tolist()
+            for i in range(len(pdf)):
+                if d[i] != donor:
+                    donor = d[i]
+                    last = None if start[i] is None or pd.isna(start[i]) else int(start[i])
+                if not known[i]:
+                    r = "unknown_donor"
+                elif last is None:
+                    r = None if flag[i] else "not_eligible"
+                else:
+                    r = None if day[i] - last > cooldown else "cooldown"
+                if r is None and known[i]:
+                    last = int(day[i])
+                ids.append(int(pdf["donation_id"].iat[i])); donors.append(d[i]); reasons.append(r)
+            if ids:
+                yield pd.DataFrame({"donation_id": ids, "donor_id": donors, "reason": reasons})
+
+    return run
+
+
+def admit_with_cooldown(donations: DataFrame, donor: DataFrame, cooldown_days: int = POLICY.cooldown_days) -> DataFrame:
+    """Admission when the flag is ignored once a donor has a last date.
+
+    A donor who never gave needs the stored flag; after that, an attempt is
+    admitted when it falls more than ``cooldown_days`` after the last
+    admitted one, so each decision depends on the earlier ones: an ordered
+    fold per donor over its attempts by (date, id).
+    """
+    epoch = F.lit("1970-01-01").cast("date")
+    d = donor.select(
+        "donor_id", F.lit(True).alias("_known"), F.coalesce("is_eligible", F.lit(False)).alias("_flag"),
+        F.datediff("last_donation_date", epoch).alias("_last"),
+    )
+    att = once(donations, "donation_id", "donor_id", "donation_date").join(d, "donor_id", "left").select(
+        "donation_id", "donor_id", "donation_date", F.datediff("donation_date", epoch).alias("day"),
+        F.coalesce("_known", F.lit(False)).alias("_known"), F.coalesce("_flag", F.lit(False)).alias("_flag"), "_last",
+    )
+    decided = fold_by_key(att, ["donor_id"], [F.col("day").asc(), F.col("donation_id").asc()],
+                          _cooldown_fold(cooldown_days), "donation_id long, donor_id long, reason string")
+    return decided.join(att.select("donation_id", "donation_date"), "donation_id").select(
+        "donation_id", "donor_id", F.col("reason").isNull().alias("admitted"), "reason", "donation_date")
+
+
 def donor_state_after(donor: DataFrame, decisions: DataFrame) -> DataFrame:
     """Donor rows with last date and flag updated by admitted attempts."""
     adm = decisions.filter("admitted").select("donor_id", F.col("donation_date").alias("_adm_date"))

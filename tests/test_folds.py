@@ -239,3 +239,14 @@ def test_integrity_report_agrees_with_key_and_reference_checks(spark, base):
     from haemoflow.operators.quality import ENUMS
     for r in ints.filter("constraint_type = 'enum'").collect():
         assert r.constraint_name in ENUMS[r.table_name]
+
+
+def test_cooldown_option_admits_again_after_the_cooldown(spark):
+    donor = spark.createDataFrame([(1, True, None), (2, False, D)], "donor_id long, is_eligible boolean, last_donation_date date")
+    dons = spark.createDataFrame(
+        [(i, 1, D + dt.timedelta(days)) for i, days in [(1, 0), (2, 30), (3, 59), (4, 100)]]
+        + [(5, 2, D + dt.timedelta(59)), (6, 9, D)],
+        "donation_id long, donor_id long, donation_date date",
+    )
+    got = {r.donation_id: r.reason for r in supply.admit_with_cooldown(dons, donor).collect()}
+    assert got == {1: None, 2: "cooldown", 3: None, 4: "cooldown", 5: None, 6: "unknown_donor"}
