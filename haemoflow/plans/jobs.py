@@ -21,6 +21,10 @@ from haemoflow.streaming import admissions, audit_activity, lockouts, stock
 
 
 def _t(spark: SparkSession, base: str) -> Tables:
+    # The tables' times are UTC instants and reports count by UTC day, month
+    # and 15-minute window, so the jobs pin the session clock to UTC.
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return Tables(spark, base)
 
 
@@ -394,11 +398,13 @@ def apply_account_transitions(spark: SparkSession, base: str) -> DataFrame:
 def load_tables(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Typed tables without exact repeats, written to ``out`` (a new folder under
     the checkpoint root when not given); returns counts per table."""
+    _t(spark, base)
     return load.load_tables(spark, base, out or new_run_dir(spark, "load"))
 
 
 def export_snapshot(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Every table exported under ``out``, facts by month; returns the manifest."""
+    _t(spark, base)
     return load.export_snapshot(spark, base, out or new_run_dir(spark, "snapshot"))
 
 
@@ -406,19 +412,23 @@ def export_snapshot(spark: SparkSession, base: str, out: str | None = None) -> D
 
 def stream_admissions(spark: SparkSession, base: str) -> DataFrame:
     """Runs the admission stream over the donation extracts in ``base`` until caught up."""
+    _t(spark, base)
     return admissions.stream_admissions(spark, base, base)
 
 
 def stream_lockouts(spark: SparkSession, base: str) -> DataFrame:
+    _t(spark, base)
     return lockouts.stream_lockouts(spark, base)
 
 
 def stream_audit_activity(spark: SparkSession, base: str) -> DataFrame:
+    _t(spark, base)
     return audit_activity.stream_audit_activity(spark, base)
 
 
 def stream_stock(spark: SparkSession, base: str) -> DataFrame:
     """Runs the stock stream over the donation extracts in ``base``; returns the allocations made."""
+    _t(spark, base)
     out = stock.stream_stock(spark, base, base)
     return out["allocations"].select("request_id", "inventory_id", "balance_after", "as_of", "batch_id")
 
