@@ -381,7 +381,10 @@ def lookup_accounts(user_account: DataFrame, keys: DataFrame) -> DataFrame:
     by_mail = k.join(u, ci_ai(k["lookup_key"]) == ci_ai(u["email"])).select(
         "lookup_key", "user_id", F.lit("email").alias("matched_on")
     )
-    return by_user.unionByName(by_mail).groupBy("lookup_key", "user_id").agg(F.max("matched_on").alias("matched_on"))
+    both = by_user.unionByName(by_mail).groupBy("lookup_key", "user_id").agg(
+        F.bool_or(F.col("matched_on") == "username").alias("_by_user"))
+    return both.select("lookup_key", "user_id",
+                       F.when(F.col("_by_user"), "username").otherwise("email").alias("matched_on"))
 
 
 def donor_eligibility(donor: DataFrame, as_of, cooldown_days: int = POLICY.cooldown_days) -> DataFrame:

@@ -46,10 +46,14 @@ def admit_donations(donations: DataFrame, donor: DataFrame, cooldown_days: int =
         & F.coalesce("_flag", F.lit(False))
         & (F.col("_last").isNull() | (F.datediff("donation_date", "_last") > cooldown_days))
     )
+    # The earliest qualifying (date, id) per donor as two hash aggregates
+    # (a struct minimum would need a sort-based aggregate over all attempts).
+    ok = att.filter(qualifies).select("donor_id", "donation_date", "donation_id")
+    first_day = ok.groupBy(F.col("donor_id").alias("_fd")).agg(F.min("donation_date").alias("_d"))
     first = (
-        att.filter(qualifies)
-        .groupBy("donor_id")
-        .agg(F.min(F.struct("donation_date", "donation_id")).alias("_adm"))
+        ok.join(first_day, (F.col("donor_id") == F.col("_fd")) & (F.col("donation_date") == F.col("_d")))
+        .groupBy("donor_id").agg(F.min("donation_id").alias("_i"), F.min("_d").alias("_d"))
+        .select("donor_id", F.struct(F.col("_d").alias("donation_date"), F.col("_i").alias("donation_id")).alias("_adm"))
     )
     j = att.join(first, "donor_id", "left")
     me = F.struct("donation_date", "donation_id")
@@ -154,8 +158,8 @@ def batch_for_day(postings: DataFrame, blood_inventory: DataFrame, shelf_life_da
     """
     days = postings.select("blood_group_id", F.col("donation_date").alias("v")).distinct()
     expiries = blood_inventory.groupBy("blood_group_id", F.col("expiry_date").alias("v")).agg(
-        F.min(F.struct("inventory_id", "expiry_date")).alias("b")
-    )
+        F.min("inventory_id").alias("_id")
+    ).select("blood_group_id", "v", F.struct(F.col("_id").alias("inventory_id"), F.col("v").alias("expiry_date")).alias("b"))
     rows = expiries.select("blood_group_id", "v", F.lit(1).alias("kind"), "b").unionByName(
         days.select("blood_group_id", "v", F.lit(0).alias("kind"), F.lit(None).cast(expiries.schema["b"].dataType).alias("b"))
     )
