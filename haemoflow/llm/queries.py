@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haemoflow.llm import bpe, packing, quality, sharding, token_rollups, warc
+from haemoflow.llm import bpe, embedding_dedup, packing, quality, sharding, token_rollups, vector_search, warc
 from haemoflow.session import new_run_dir
 
 RECORD_HEADER = 16  # bytes that a stored record takes besides its text
@@ -35,6 +35,17 @@ def corpus_shards(spark: SparkSession, base: str, shards: int = 40) -> DataFrame
     )
 
 
+def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of near-duplicate embeddings within each label, with the links of every vector."""
+    return embedding_dedup.near_duplicates(_table(spark, base, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all vectors."""
+    vectors = _table(spark, base, "embeddings")
+    return vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
 def token_totals(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
     """Documents, tokens and bytes by source, language and tokenizer, after the corpus is added as one batch."""
     rollups = token_rollups.TokenRollups(spark, new_run_dir(spark, "token-totals"))
