@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haemoflow.llm import bpe, embedding_dedup, packing, quality, sharding, token_rollups, vector_search, warc
+from haemoflow.llm import bpe, embedding_dedup, jaccard_join, packing, quality, sharding, token_rollups, vector_search, warc
 from haemoflow.session import new_run_dir
 
 RECORD_HEADER = 16  # bytes that a stored record takes besides its text
@@ -46,6 +46,11 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     return vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
 
 
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Classes of documents that share at least 0.8 of their five-word shingles, with the links of every document."""
+    return jaccard_join.similar_documents(_table(spark, base, "documents"))
+
+
 def token_totals(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
     """Documents, tokens and bytes by source, language and tokenizer, after the corpus is added as one batch."""
     rollups = token_rollups.TokenRollups(spark, new_run_dir(spark, "token-totals"))
