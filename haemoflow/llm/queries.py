@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haemoflow.llm import bpe, embedding_dedup, jaccard_join, packing, quality, sharding, token_rollups, vector_search, warc
+from haemoflow.llm import bpe, embedding_dedup, jaccard_join, packing, quality, sharding, suffix_dedup, token_rollups, vector_search, warc
 from haemoflow.session import new_run_dir
 
 RECORD_HEADER = 16  # bytes that a stored record takes besides its text
@@ -51,6 +51,14 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     return jaccard_join.similar_documents(_table(spark, base, "documents"))
 
 
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what is left without it."""
+    cut = suffix_dedup.remove_repeats(_table(spark, base, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def token_totals(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
     """Documents, tokens and bytes by source, language and tokenizer, after the corpus is added as one batch."""
     rollups = token_rollups.TokenRollups(spark, new_run_dir(spark, "token-totals"))
