@@ -26,11 +26,11 @@ import regex
 from pyspark.sql import DataFrame
 
 from haemoflow.llm.hashing import HashIndex
-from haemoflow.llm.support import chunks, ragged
+from haemoflow.llm.support import chunks, lean_batches, ragged
 
 SPACE, LETTER, NUMBER, OTHER = 0, 1, 2, 3
 LONG_WORD = 64  # bytes; longer words are merged with a heap, one at a time
-MOST_WORDS = 1_000_000  # distinct words that a worker remembers before it starts afresh
+MOST_WORDS = 500_000  # distinct words that a worker remembers before it starts afresh
 _NONE = np.int64(1) << 40  # a rank above all rules
 
 
@@ -234,8 +234,9 @@ class ByteBPE:
         return token[order], np.bincount(of, minlength=len(words))
 
     def _forget(self) -> None:
-        self.words = HashIndex(2 * MOST_WORDS)
-        self.word_size, self.word_start, self.word_tokens = (np.zeros(0, np.int64) for _ in range(3))
+        self.words = HashIndex(MOST_WORDS)
+        self.word_size, self.word_start = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.word_tokens = np.zeros(0, np.int32)
 
     def _known(self, whole: str, start: np.ndarray, size: np.ndarray, prints: np.ndarray) -> np.ndarray:
         """The number of each word among those encoded so far; encodes the new ones first."""
@@ -247,7 +248,7 @@ class ByteBPE:
                 self._forget()
                 return self._known(whole, start, size, prints)
             if len(distinct) > MOST_WORDS:
-                self.words = HashIndex(2 * len(distinct))
+                self.words = HashIndex(len(distinct))
             example = np.empty(len(distinct), np.int64)
             example[codes[::-1]] = new[::-1]
             token, count = self.encode_words(
@@ -257,7 +258,7 @@ class ByteBPE:
             self.words.add(distinct, np.arange(known, known + len(distinct)))
             self.word_start = np.r_[self.word_start, len(self.word_tokens) + np.cumsum(count) - count]
             self.word_size = np.r_[self.word_size, count]
-            self.word_tokens = np.r_[self.word_tokens, token]
+            self.word_tokens = np.r_[self.word_tokens, token.astype(np.int32)]
             word[new] = known + codes
         return word
 
@@ -368,6 +369,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
     the ids.  A null or empty text has no tokens; repeated rows are encoded
     each; other columns are left out.
     """
+    lean_batches(docs.sparkSession)
     spec = docs.sparkSession.sparkContext.broadcast(read_spec(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

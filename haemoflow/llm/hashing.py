@@ -12,7 +12,7 @@ class HashIndex:
     """Maps distinct int64 keys to int64 values with open addressing; unknown keys give -1."""
 
     def __init__(self, capacity: int) -> None:
-        self.bits = max(8, int(2 * capacity).bit_length())
+        self.bits = max(8, int(2 * capacity - 1).bit_length())
         self.keys = np.full(1 << self.bits, _FREE, np.int64)
         self.values = np.full(1 << self.bits, -1, np.int64)
 

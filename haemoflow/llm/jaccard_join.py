@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haemoflow.llm.groups import block_pairs, components, roots
-from haemoflow.llm.support import chunks, flat_bytes, stored, whole_groups
+from haemoflow.llm.support import chunks, flat_bytes, lean_batches, stored, whole_groups
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -135,6 +135,7 @@ def similar_documents(
     blank texts and rows without a key link with nothing.  A repeated row gets
     the same result each time and counts once.
     """
+    lean_batches(docs.sparkSession)
     length = prefix_length(threshold, trees, recall)
     signed = stored(sign(docs, trees, length, key, text, words, seed), "signatures")
     members = signed.select("id", "h1", "h2").distinct()
@@ -179,9 +180,9 @@ def _shingle_sets(docs: DataFrame, picked: DataFrame, key: str, text: str, words
             out = pa.RecordBatch.from_arrays([*columns, pa.array([s.tobytes() for s in sets], pa.binary())], names=["component", "c", "n", "prints"])
             yield out.filter(same)
 
-    texts = docs.select(F.col(key).cast("long").alias("rep"), F.col(text).alias("text")).distinct()
+    texts = docs.select(F.col(key).cast("long").alias("rep"), F.col(text).alias("text"))
     rows = texts.join(picked, "rep").select("component", "c", "n", "h1", "text")
-    return rows.mapInArrow(run, "component long, c long, n long, prints binary").dropDuplicates(["c"])
+    return rows.mapInArrow(run, "component long, c long, n long, prints binary")
 
 
 def _verify(sets: DataFrame, threshold: float, most: int) -> DataFrame:
@@ -189,6 +190,8 @@ def _verify(sets: DataFrame, threshold: float, most: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in whole_groups(batches, ["component", "_lo", "_hi"]):
+            _, once = np.unique(t.column("c").to_numpy(), return_index=True)  # a repeated row made its set again
+            t = t.take(pa.array(once))
             c, n, side = (t.column(x).to_numpy() for x in ("c", "n", "_block"))
             prints, ends = flat_bytes(t.column("prints").combine_chunks())
             _, number = np.unique(prints.view(np.uint64), return_inverse=True)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haemoflow.llm.bpe import codec, read_spec
-from haemoflow.llm.support import chunks, ragged, stored
+from haemoflow.llm.support import chunks, lean_batches, ragged, stored
 
 LOOKAHEAD = 8192  # pieces that a task puts in order, largest first, before it places them
 
@@ -31,6 +31,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end: int
     pieces of a longer document but the first are full.  A null text is an
     empty one: a single piece that holds the end id.
     """
+    lean_batches(docs.sparkSession)
     spec = docs.sparkSession.sparkContext.broadcast(read_spec(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haemoflow.llm.support import chunks, flat_bytes
+from haemoflow.llm.support import chunks, flat_bytes, lean_batches
 
 PASSAGE = 1024  # bytes
 SIGNS = 128  # ASCII codes; all other bytes share the last
@@ -170,6 +170,7 @@ def score(docs: DataFrame, model: AttentionModel | None, text: str = "text", nam
 
     A null text scores as an empty one.  Without a model every score is 0.5.
     """
+    lean_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,13 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from haemoflow.session import new_run_dir
 
 # Bytes of text that one step inside a task looks at together.  Work arrays
 # hold several machine words per byte, so this bounds a worker's memory.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -26,6 +26,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def lean_batches(spark: SparkSession) -> None:
+    """Send texts to Python in smaller Arrow batches than Spark's default, which suits narrow rows; a user's own setting holds."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting) == "10000":
+        spark.conf.set(setting, "4000")
+
+
 def chunks(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that ``column`` holds about ``limit`` bytes in each; a longer value stands alone."""
     for batch in batches:

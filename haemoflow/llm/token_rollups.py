@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haemoflow.llm.bpe import codec, read_spec
-from haemoflow.llm.support import chunks
+from haemoflow.llm.support import chunks, lean_batches
 
 KEYS = ["source", "lang", "tokenizer"]
 SUMS = ["documents", "tokens", "bytes"]
@@ -26,6 +26,7 @@ _COMMITS = "batch string, folder string, at timestamp"
 
 def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """Replace ``text`` by ``n_tokens`` and ``n_bytes``; null counts as empty, other columns stay."""
+    lean_batches(docs.sparkSession)
     spec = docs.sparkSession.sparkContext.broadcast(read_spec(tokenizer))
     others = [c for c in docs.columns if c != text]
 
