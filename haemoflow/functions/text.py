@@ -1,7 +1,7 @@
 """Case- and accent-folding for matching and search.
 
 Folded text -- lower case, precomposed Latin letters replaced by their
-base letter, combining marks removed -- is the key for case- and
+base letter, combining accents removed (vowel signs of other scripts stay) -- is the key for case- and
 accent-insensitive equality, joins, ordering and LIKE patterns.  The
 letter table is generated from Unicode decompositions.
 """
@@ -32,4 +32,4 @@ _SRC, _DST = _latin_fold_table()
 
 def fold(c: Column) -> Column:
     """Lower-case, accent-free form of a text column."""
-    return F.regexp_replace(F.translate(F.lower(c), _SRC, _DST), r"\p{M}+", "")
+    return F.regexp_replace(F.translate(F.lower(c), _SRC, _DST), r"[\u0300-\u036f]+", "")

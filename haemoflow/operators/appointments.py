@@ -77,7 +77,7 @@ def apply_bookings(appointment: DataFrame, donor: DataFrame, bookings: DataFrame
         "seq", F.when(F.col("_owner").isNull(), "not_found").otherwise("not_owner").alias("reason")))
     cancels = cancels.filter(F.col("donor_id").eqNullSafe(F.col("_owner")))
     cols = ["donor_id", "scheduled_date", "kind", "seq", "appointment_id", "status"]
-    commands = books.select("donor_id", "scheduled_date", "kind", "seq", F.lit(None).cast("long").alias("appointment_id"),
+    commands = books.select("donor_id", "scheduled_date", "kind", "seq", F.lit(0).cast("long").alias("appointment_id"),
                             F.lit(None).cast("string").alias("status")).unionByName(
         cancels.select("donor_id", "scheduled_date", "kind", "seq", "appointment_id", F.lit(None).cast("string").alias("status")))
     touched = commands.select("donor_id", "scheduled_date").distinct()

@@ -49,7 +49,7 @@ def verify_callbacks(callbacks: DataFrame, key: str) -> DataFrame:
     for c in fields:
         present = present & F.col(c).isNotNull() & (F.col(c).cast("string") != "")
     expected = hmac_sha256_hex(key, F.concat(F.col("order_ref"), F.lit("|"), F.col("payment_ref")))
-    return callbacks.withColumn("verified", F.coalesce(present & (F.lower("signature") == expected), F.lit(False)))
+    return callbacks.withColumn("verified", F.coalesce(present & (F.col("signature") == expected), F.lit(False)))
 
 
 def reconcile_payments(invoice: DataFrame, request_fulfillment: DataFrame, blood_request: DataFrame,

@@ -37,8 +37,8 @@ _WS_CHARS = WS_CLASS[1:-1]
 # Characters allowed in a person's name: ASCII letters, white space, '.', '-' and apostrophe.
 NAME_BAD_CHAR = rf"[^A-Za-z{_WS_CHARS}.'\-]"
 USERNAME_BAD_CHAR = r"[^A-Za-z0-9._]"
-EMAIL_PATTERN = rf"^[^@{_WS_CHARS}]+@([A-Za-z0-9-]+\.)+[A-Za-z]{{2,}}$"
-MOBILE_PATTERN = r"^[6-9][0-9]{9}$"
+EMAIL_PATTERN = rf"^[^@{_WS_CHARS}]+@([A-Za-z0-9-]+\.)+[A-Za-z]{{2,}}\z"
+MOBILE_PATTERN = r"^[6-9][0-9]{9}\z"
 
 
 def first_failure(rules: Sequence[tuple[str, Column]]) -> Column:
@@ -334,7 +334,7 @@ def check_integrity(tables: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- cleaning
 
-_SCRIPT_STYLE = r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>"
+_SCRIPT_STYLE = r"(?is)<(script|style)(?=[\s/>])[^>]*>.*?</\1(?=[\s/>])[^>]*>"
 _TAG = r"<[A-Za-z/!][^>]*>"
 
 

@@ -292,11 +292,11 @@ def allocate(pending: DataFrame, blood_inventory: DataFrame, as_of) -> DataFrame
     rows = stock.select(
         "blood_group_id", F.lit(0).alias("kind"), F.col("expiry_date").alias("_e"), F.lit(0).alias("_u"),
         F.lit(None).cast("date").alias("_due"), "inventory_id", cents("units_available").alias("cents"),
-        F.lit(None).cast("long").alias("request_id"),
+        F.lit(0).cast("long").alias("request_id"),  # a NULL would turn the ids into inexact floats in pandas
     ).unionByName(
         servable.select(
             "blood_group_id", F.lit(1).alias("kind"), F.lit(None).cast("date").alias("_e"), "_u", "_due",
-            F.lit(None).cast("long").alias("inventory_id"), "cents", "request_id",
+            F.lit(0).cast("long").alias("inventory_id"), "cents", "request_id",
         )
     )
     order = [
@@ -333,12 +333,12 @@ def fulfil_requests(blood_request: DataFrame, blood_inventory: DataFrame, as_of,
 
 def stock_ledger(blood_inventory: DataFrame, request_fulfillment: DataFrame) -> DataFrame:
     """Each batch's balance before and after every fulfilment debit, ending at the stored balance."""
-    debits = request_fulfillment.join(blood_inventory.select("inventory_id"), "inventory_id", "left_semi").join(
-        blood_inventory.select("inventory_id", "units_available"), "inventory_id"
-    )
+    debits = request_fulfillment.join(blood_inventory.select("inventory_id", "units_available"), "inventory_id")
     order = [F.col("fulfilled_at").asc_nulls_first(), F.col("fulfillment_id").asc()]
     w = Window.partitionBy("inventory_id").orderBy(*order)
-    later = F.coalesce(F.sum("units_provided").over(w.rowsBetween(1, Window.unboundedFollowing)), F.lit(0))
+    # From the last debit backwards, so that each row adds to a running sum instead of summing all that follow.
+    back = Window.partitionBy("inventory_id").orderBy(F.col("fulfilled_at").desc_nulls_last(), F.col("fulfillment_id").desc())
+    later = F.coalesce(F.sum("units_provided").over(back.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     after = (F.col("units_available") + later).cast("decimal(18,2)")
     return debits.select(
         "fulfillment_id", "inventory_id", F.row_number().over(w).cast("int").alias("seq"), "fulfilled_at",

@@ -197,12 +197,14 @@ def account_visible_records(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def lookup_accounts(spark: SparkSession, base: str) -> DataFrame:
-    """Resolves, at once, every account's username in upper case and every stored e-mail."""
-    t = _t(spark, base)
-    u = t.user_account
-    keys = u.select(F.upper("username").alias("lookup_key")).unionByName(u.select(F.col("email").alias("lookup_key")))
-    return listings.lookup_accounts(u, keys)
+def lookup_accounts(spark: SparkSession, base: str, keys: list[str] | None = None) -> DataFrame:
+    """Resolves ``keys`` at once; by default every account's username in upper case and every stored e-mail."""
+    u = _t(spark, base).user_account
+    if keys is None:
+        wanted = u.select(F.upper("username").alias("lookup_key")).unionByName(u.select(F.col("email").alias("lookup_key")))
+    else:
+        wanted = spark.createDataFrame([(k,) for k in keys], "lookup_key string")
+    return listings.lookup_accounts(u, wanted)
 
 
 def donor_eligibility(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from haemoflow.operators.supply import admit_donations
 from haemoflow.session import new_run_dir
 from haemoflow.sources.tables import once, read_table
-from haemoflow.streaming.common import latest, run_until_caught_up, stream_table
+from haemoflow.streaming.common import latest, read_if_written, run_until_caught_up, stream_table
 
 BUCKETS = 64
 
@@ -39,11 +39,10 @@ def _batch_writer(donor: DataFrame, run: str):
         if not buckets:
             fresh.unpersist()
             return
-        try:
-            earlier = spark.read.parquet(store).filter((F.col("batch_id") < batch_id) & F.col("bucket").isin(buckets))
+        earlier, new = read_if_written(spark, store), fresh
+        if earlier is not None:
+            earlier = earlier.filter((F.col("batch_id") < batch_id) & F.col("bucket").isin(buckets))
             new = fresh.join(earlier.select("donation_id"), "donation_id", "left_anti")
-        except Exception:
-            earlier, new = None, fresh
         new.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/batch_id={batch_id}")
         touched = fresh.select("donor_id").distinct()
         history = spark.read.parquet(store).filter((F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets)) \

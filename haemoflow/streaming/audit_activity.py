@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haemoflow.session import new_run_dir
-from haemoflow.streaming.common import latest, run_until_caught_up, stream_table
+from haemoflow.streaming.common import latest, read_if_written, run_until_caught_up, stream_table
 
 WINDOW = "15 minutes"
 
@@ -48,11 +48,9 @@ def _batch_writer(run: str):
         if not months:
             fresh.unpersist()
             return
-        earlier = None
-        try:
-            earlier = spark.read.parquet(store).filter((F.col("batch_id") < batch_id) & F.col("month").isin(months))
-        except Exception:
-            earlier = None
+        earlier = read_if_written(spark, store)
+        if earlier is not None:
+            earlier = earlier.filter((F.col("batch_id") < batch_id) & F.col("month").isin(months))
         new = fresh if earlier is None else fresh.join(earlier.select("log_id"), "log_id", "left_anti")
         new.write.mode("overwrite").partitionBy("month").parquet(f"{store}/batch_id={batch_id}")
         touched = new.select("window_start", "action").distinct()

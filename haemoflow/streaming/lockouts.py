@@ -9,9 +9,9 @@ over their stored entries past the frontier -- one ordered fold per
 partition, JVM-side shuffles and sorts, no per-account Python calls.  It
 emits a provisional row per touched account (all entries applied) and
 commits the entries older than the watermark (latest entry time seen
-minus the delay).  The latest row per account is exact once all input is
-read, provided no entry arrives later than the delay; later ones are
-ignored and covered by the batch replay.
+minus the delay).  An entry that arrives later than that has its account folded
+again from all stored entries, so the latest row per account is exact for all
+input read, in whatever order it came.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from haemoflow.functions.fold import fold_by_key
 from haemoflow.operators.accounts import lockout_events
 from haemoflow.policy import POLICY
 from haemoflow.session import new_run_dir
-from haemoflow.streaming.common import latest, run_until_caught_up, stream_table
+from haemoflow.streaming.common import latest, read_if_written, run_until_caught_up, stream_table
 
 BUCKETS = 64
 _STATE_COLS = ["count", "locked_until_us", "locks", "ignored", "frontier_ts", "frontier_id"]
@@ -102,10 +102,8 @@ def _fold(threshold: int, lock_us: int):
 
 
 def _read(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).filter(F.col("batch_id") < before)
-    except Exception:
-        return None
+    rows = read_if_written(spark, path)
+    return None if rows is None else rows.filter(F.col("batch_id") < before)
 
 
 def _batch_writer(run: str, threshold: int, lock_minutes: int, delay: str):
@@ -133,6 +131,12 @@ def _batch_writer(run: str, threshold: int, lock_minutes: int, delay: str):
         state = _read(spark, committed, batch_id)
         if state is not None:
             state = latest_state(state).join(touched, "user_id", "left_semi")
+            # An entry at or before an account's frontier changes what was folded: that account starts over.
+            late = new.join(state.select("user_id", "frontier_ts", "frontier_id"), "user_id").filter(
+                (F.col("ts") < F.col("frontier_ts"))
+                | ((F.col("ts") == F.col("frontier_ts")) & (F.col("log_id") <= F.col("frontier_id")))
+            )
+            state = state.join(late.select("user_id").distinct(), "user_id", "left_anti")
         events = spark.read.parquet(store).filter((F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets)) \
             .join(touched, "user_id", "left_semi")
         if state is not None:

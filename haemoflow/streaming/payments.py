@@ -1,9 +1,9 @@
 """Payment callbacks as a stream: verify, drop repeats, settle.
 
-Callbacks arrive as Parquet files anywhere below one folder kept for them.  Repeats of one
-callback (same event_id) are dropped within the watermark; each
-micro-batch's decisions -- accepted, or refused with a reason -- are
-written to the batch's own folder.  The settled invoices and requests are
+Callbacks arrive as Parquet files anywhere below one folder kept for them, in
+any order and however late.  Each micro-batch's decisions -- accepted, or
+refused with a reason -- are written to the batch's own folder, and repeats of
+one callback (same event_id) count once when the decisions are applied.  The settled invoices and requests are
 the base tables with the latest accepted callback per invoice applied.
 """
 
@@ -37,6 +37,7 @@ def _decider(invoice: DataFrame, key: str, sink: str):
                   .when(F.col("_owner").isNull(), "unknown_invoice")
                   .when(~F.col("hospital_id").eqNullSafe(F.col("_owner")), "not_owner"))
         v.select("event_id", "ts", "invoice_id", "hospital_id", "payment_ref", reason.alias("reason")) \
+            .dropDuplicates(["event_id"]) \
             .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     return write
@@ -59,13 +60,11 @@ def settle(invoice: DataFrame, request_fulfillment: DataFrame, blood_request: Da
     return {"invoice": inv, "blood_request": req, "refused": decisions.filter(F.col("reason").isNotNull())}
 
 
-def stream_payments(spark: SparkSession, source: str, base: str, key: str, run_dir: str | None = None,
-                    delay: str = "1 day") -> dict[str, DataFrame]:
+def stream_payments(spark: SparkSession, source: str, base: str, key: str, run_dir: str | None = None) -> dict[str, DataFrame]:
     """Settle callbacks arriving in ``source`` against the tables in ``base``."""
     run = run_dir or new_run_dir(spark, "stream-payments")
     invoice = read_table(spark, base, "invoice")
-    deduped = callback_stream(spark, source).withWatermark("ts", delay).dropDuplicatesWithinWatermark(["event_id"])
-    run_until_caught_up(deduped, _decider(invoice, key, f"{run}/decisions"), f"{run}/checkpoint")
+    run_until_caught_up(callback_stream(spark, source), _decider(invoice, key, f"{run}/decisions"), f"{run}/checkpoint")
     decisions = spark.read.parquet(f"{run}/decisions").dropDuplicates(["event_id"])
     return settle(invoice, read_table(spark, base, "request_fulfillment"), read_table(spark, base, "blood_request"),
                   decisions)

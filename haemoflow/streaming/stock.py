@@ -21,7 +21,7 @@ from haemoflow.operators.reports import blood_stock, stock_levels
 from haemoflow.operators.supply import admit_donations, allocate, credit_postings, donor_state_after
 from haemoflow.session import new_run_dir
 from haemoflow.sources.tables import read_table
-from haemoflow.streaming.common import run_until_caught_up, stream_table
+from haemoflow.streaming.common import read_if_written, run_until_caught_up, stream_table
 
 
 # Balances kept by the stream: credits can carry a batch past the source column's 9999.99.
@@ -33,10 +33,8 @@ def _widened(inventory: DataFrame) -> DataFrame:
 
 
 def _read_or_none(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
-    except Exception:
-        return None
+    rows = read_if_written(spark, path)
+    return None if rows is None else rows.filter(F.col("batch_id") < batch_id)
 
 
 def _current(base_df: DataFrame, deltas: DataFrame | None, key: str) -> DataFrame:
