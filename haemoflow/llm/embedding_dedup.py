@@ -2,9 +2,11 @@
 
 Each pass gives a vector a key of concatenated random hashes, the sides of
 random hyperplanes it lies on.  Vectors sorted by that key have similar ones
-close by, so each is compared with a bounded window of neighbours.  Pairs that
-reach the threshold are united over all passes; within each united group every
-pair is then compared, so that the links of dense groups are complete.
+close by, so each is compared with a window of neighbours.  Where vectors lie
+dense, more of them share the leading bits of a key than a window holds; such a
+run is compared in full.  Pairs that reach the threshold are united over all
+passes; within each united group every pair is then compared, so that the links
+of dense groups are complete.
 """
 
 from __future__ import annotations
@@ -30,15 +32,15 @@ def usable(vector: str) -> Column:
     return F.coalesce(~F.exists(vector, odd) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def passes_needed(rows: int, window: int, threshold: float, recall: float) -> int:
-    """Passes after which a pair at the threshold has met in a window with probability ``recall``.
+def leading_bits(rows: int, window: int) -> int:
+    """Bits that cut evenly spread vectors down to windows."""
+    return min(BITS, max(1, int(math.log2(max(2.0, rows / window)))))
 
-    Two vectors meet when their keys agree on the first bits, as many as it
-    takes to cut the table down to windows.
-    """
-    agree = 1 - math.acos(threshold) / math.pi
-    meet = agree ** max(1.0, math.log2(max(2.0, rows / window)))
-    return max(4, math.ceil(math.log(1 - recall) / math.log(1 - meet)))
+
+def passes_needed(bits: int, threshold: float, recall: float) -> int:
+    """Passes after which the keys of a pair at the threshold have agreed on their first ``bits`` with probability ``recall``."""
+    agree = (1 - math.acos(threshold) / math.pi) ** bits
+    return max(4, math.ceil(math.log(1 - recall) / math.log(1 - agree)))
 
 
 def _links(x: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
@@ -74,7 +76,8 @@ def near_duplicates(
     distinct = whole.join(classes.repartition("rep"), ["_h1", "_h2"]).where("id = rep").dropDuplicates(["rep", "_h1", "_h2"])
     distinct = stored(distinct.select(F.xxhash64("_h1", "_h2").alias("v"), "rep", "n", F.xxhash64("_label", F.size("x")).alias("kind"), "x"), "vectors")
 
-    passes = passes_needed(distinct.count(), window, threshold, recall)
+    bits = leading_bits(distinct.count(), window)
+    passes = passes_needed(bits, threshold, recall)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,6 +96,12 @@ def near_duplicates(
 
     coded = distinct.select("v", "kind", "x").mapInArrow(keys, "v long, kind long, pass int, code long")
     placed = global_position(coded, [F.col(c) for c in ("pass", "kind", "code", "v")], "place")
+    # Windows hold all pairs that agree on the leading bits, except in runs longer than a window.
+    alike = placed.select("v", F.xxhash64("pass", "kind", F.shiftright("code", BITS - bits)).alias("component"))
+    dense = alike.groupBy("component").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > window)
+    dense = alike.join(dense.repartition("_rows", "component"), "component").join(distinct.select("v", "n", "x"), "v")
+    dense = _count_links(dense.drop("_rows"), threshold, block)
+
     # Runs of places; the first of a run also close the run before, so no window is cut.
     run = F.expr(f"place div {block}")
     ahead = (F.col("place") % block < window) & (run > 0)
@@ -122,13 +131,14 @@ def near_duplicates(
                 moved = np.flatnonzero(root != np.arange(len(v)))
                 yield pa.RecordBatch.from_arrays([pa.array(v[moved]), pa.array(v[root[moved]])], names=["a", "b"])
 
-    united = components(rows.mapInArrow(compare, "a long, b long"))
+    links = rows.mapInArrow(compare, "a long, b long").union(dense.select("v", "root"))
+    united = components(links)
     groups = distinct.join(united.withColumnRenamed("node", "v"), "v").select("component", "v", "rep", "n", "x")
     return _finish(vectors, members, distinct, _count_links(groups, threshold, block), key, vector, label, name)
 
 
 def _count_links(groups: DataFrame, threshold: float, most: int) -> DataFrame:
-    """Compare all pairs of each united group: partial link counts, and the links needed to connect each block."""
+    """Compare all pairs of each group: partial link counts, and the links needed to connect each block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in whole_groups(batches, ["component", "_lo", "_hi"]):

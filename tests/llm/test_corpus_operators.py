@@ -52,6 +52,21 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
     assert all(component[a] == component[b] for a, b in links) and links
 
 
+def test_links_in_dense_regions_are_found(spark):
+    """Pairs just above the threshold among vectors that all have a cosine of about 0.8 with each other."""
+    rng = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    e = unit(rng.normal(size=(3000, 63)))
+    e[1::2][:300] = unit(0.68 * e[::2][:300] + (1 - 0.68**2) ** 0.5 * e[1::2][:300])
+    x = np.hstack([np.full((3000, 1), 0.8**0.5), 0.2**0.5 * e])
+    links = np.argwhere(np.triu(x @ x.T >= 0.93, 1))
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r for r in embedding_dedup.near_duplicates(df).collect()}
+    found = [got[a].component_id == got[b].component_id for a, b in links.tolist()]
+    assert len(links) > 100 and np.mean(found) >= 0.98
+    assert sum(r.n_links for r in got.values()) == 2 * sum(found)
+
+
 def test_nearest_vectors(spark):
     rows = vectors()
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
