@@ -3,12 +3,13 @@
 The writer stores equal payloads once; later pages with that payload become
 revisit records.  The reader checks each record and, where a check fails, looks
 for the next valid gzip member or version line, goes on from there and reports
-the bytes in between.
+the bytes in between.  Of a damaged member it keeps the records before the damage.
 """
 
 from __future__ import annotations
 
 import base64
+import contextlib
 import hashlib
 import re
 import zlib
@@ -124,48 +125,76 @@ def parse_record(data: bytes, start: int) -> Record:
     return Record(start, end + 4, headers, data[stop + 4 : end])
 
 
-def parse_member(data: bytes, start: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``start`` and where the member ends."""
-    unzip = zlib.decompressobj(31)
-    try:
-        out = unzip.decompress(memoryview(data)[start:])
-    except zlib.error as e:
-        raise ValueError(f"damaged gzip member: {e}") from None
-    if not unzip.eof:
-        raise ValueError("gzip member without end")
-    return out, len(data) - len(unzip.unused_data)
+def parse_member(data: bytes, start: int) -> tuple[bytes, int, str]:
+    """The content of the gzip member at ``start``, where the member ends, and what is wrong with it.
 
-
-def salvage(data: bytes) -> Iterator[tuple[Record | None, int, int, str]]:
-    """Records of an archive in order, and gaps: (record or None, first byte, end, what failed at the gap's start)."""
-    zipped = data[:2] == b"\x1f\x8b" or (b"WARC/" not in data[:64] and b"\x1f\x8b\x08" in data)
-    sign = b"\x1f\x8b\x08" if zipped else b"WARC/"
+    A damaged member gives the content up to the damage, and ends there.
+    """
+    view, unzip, out = memoryview(data), zlib.decompressobj(31), []
+    at, step = start, 1 << 20
+    while not unzip.eof:
+        if at >= len(data):
+            return b"".join(out), len(data), "gzip member without end"
+        before = unzip.copy()
+        try:
+            out.append(unzip.decompress(view[at : at + step]))
+            at = min(at + step, len(data))
+        except zlib.error as e:
+            # A call that fails gives nothing, so the way up to the damage is taken in ever smaller steps.
+            unzip = before
+            if step > 1:
+                step //= 2
+                continue
+            with contextlib.suppress(zlib.error):
+                rest = view[at : at + 1]
+                while byte := unzip.decompress(rest, 1):
+                    out.append(byte)
+                    rest = unzip.unconsumed_tail
+            return b"".join(out), at, f"damaged gzip member: {e}"
+    return b"".join(out), at - len(unzip.unused_data), ""
+
+
+def salvage(data: bytes, members: bool = True) -> Iterator[tuple[Record | None, int, int, str]]:
+    """Records of an archive in order, and gaps: (record or None, first byte, end, what failed at the gap's start).
+
+    Plain records and gzip members may follow each other.  What a member holds
+    is read like a plain archive; its records, and gaps between them, have the
+    place of the member.  ``members`` says whether to look for members at all.
+    """
+    sign = re.compile(rb"\x1f\x8b\x08|WARC/" if members else rb"WARC/")
     at, gap, why = 0, -1, ""
     while at < len(data):
-        try:
-            if zipped:
-                content, end = parse_member(data, at)
-                found, k = [], 0
-                while k < len(content):
-                    found.append(parse_record(content, k))
-                    k = found[-1].end
-            else:
-                found = [parse_record(data, at)]
-                end = found[0].end
-            for r in found:
-                r.payload()
-        except ValueError as e:
-            if gap < 0:
-                gap, why = at, str(e)
-            at = data.find(sign, at + 1)
-            at = at if at >= 0 else len(data)
-            continue
-        if gap >= 0:
+        found: list[Record] = []
+        lost: list[str] = []
+        if members and data.startswith(b"\x1f\x8b", at):
+            content, end, problem = parse_member(data, at)
+            for record, _, _, failed in salvage(content, members=False):
+                if record:
+                    found.append(record)
+                else:
+                    lost.append(failed)
+        else:
+            end, problem = at, ""
+            try:
+                record = parse_record(data, at)
+                record.payload()
+                found, end = [record], record.end
+            except ValueError as e:
+                problem = str(e)
+        if found and gap >= 0:
             yield None, gap, at, why
             gap = -1
-        for r in found:
-            yield r, at, end, ""
-        at = end
+        for record in found:
+            yield record, at, end, ""
+        if not problem and (found or not lost):
+            for failed in lost:
+                yield None, at, end, failed
+            at = end
+            continue
+        if gap < 0:
+            gap, why = at, problem or lost[0]
+        after = sign.search(data, at + 1)
+        at = after.start() if after else len(data)
     if gap >= 0:
         yield None, gap, len(data), why
 

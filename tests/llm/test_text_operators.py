@@ -85,3 +85,34 @@ def test_damaged_archives_lose_only_the_damaged_record(zipped):
     assert [r.block for r, *_ in found if r] == [body[0], body[2], body[3]]
     start = len(members[0])
     assert [(a, b) for r, a, b, _ in found if r is None] == [(start, start + len(members[1]))]
+
+
+def made_up_records(n: int) -> tuple[list[bytes], list[bytes]]:
+    """Payloads, made up for the tests, and the records that hold them."""
+    rng = random.Random(8)
+    body = [f"page {i} ".encode() + rng.randbytes(300) for i in range(n)]
+    return body, [b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(b), b) for b in body]
+
+
+def test_plain_archive_with_a_damaged_start_and_zipped_payloads():
+    body, records = made_up_records(4)
+    zipped = gzip.compress(b"a payload that was sent compressed")
+    records[2] = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(zipped), zipped)
+    for start in (b"WXRC" + records[0][4:], records[0][150:]):  # deliberately damaged
+        found = list(warc.salvage(start + b"".join(records[1:])))
+        assert [r.block for r, *_ in found if r] == [body[1], zipped, body[3]]
+        assert [(a, b) for r, a, b, _ in found if r is None] == [(0, len(start))]
+
+
+def test_members_of_several_records_lose_only_the_damaged_ones():
+    body, records = made_up_records(6)
+    broken = records[1].replace(b"Content-Length: 3", b"Content-Length: 9")  # deliberately wrong
+    whole, last = gzip.compress(records[0] + broken + records[2]), gzip.compress(records[5])
+    cut = gzip.compress(records[3] + records[4])[:-150]  # deliberately cut short
+    found = list(warc.salvage(whole + cut + last + records[0]))
+    assert [r.block for r, *_ in found if r] == [body[i] for i in (0, 2, 3, 5, 0)]
+    gaps = [(a, b) for r, a, b, _ in found if r is None]
+    assert gaps == [(0, len(whole)), (len(whole), len(whole + cut))]
+    flipped = bytearray(gzip.compress(b"".join(records), 1))
+    flipped[-5] ^= 1  # a deliberately wrong checksum
+    assert [r.block for r, *_ in warc.salvage(bytes(flipped)) if r] == body
