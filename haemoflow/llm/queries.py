@@ -59,12 +59,30 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def corpus_changes(docs: DataFrame) -> dict[str, DataFrame]:
+    """Batches of signed changes that together leave each document once, with its own text.
+
+    All documents are inserted, a quarter of them as drafts of half their text.
+    The drafts are then revised, while another quarter is deleted and comes back.
+    """
+    share = F.pmod(F.xxhash64("text"), F.lit(4))
+    draft, text = F.expr("left(text, cast(char_length(text) / 2 as int))"), F.col("text")
+    change = lambda value, sign: F.struct(value.alias("text"), F.lit(sign).alias("sign"))
+    revised = F.when(share == 0, F.array(change(draft, -1), change(text, 1))).otherwise(F.array(change(text, -1)))
+    return {
+        "inserts": docs.select("source", "lang", F.when(share == 0, draft).otherwise(text).alias("text"), F.lit(1).alias("sign")),
+        "revisions and deletes": docs.where(share < 2).select("source", "lang", F.inline(revised)),
+        "returns": docs.where(share == 1).select("source", "lang", "text", F.lit(1).alias("sign")),
+    }
+
+
 def token_totals(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
-    """Documents, tokens and bytes by source, language and tokenizer, after the corpus is added as one batch."""
+    """Documents, tokens and bytes by source, language and tokenizer, after batches of changes of which one arrives twice."""
     rollups = token_rollups.TokenRollups(spark, new_run_dir(spark, "token-totals"))
     path = _tokenizer(tokenizer)
-    changes = _table(spark, base, "documents").select("source", "lang", "text", F.lit(1).alias("sign"))
-    rollups.apply(changes, "documents", path, os.path.basename(path).partition(".")[0])
+    batches = corpus_changes(_table(spark, base, "documents"))
+    for name in [*batches, "revisions and deletes"]:
+        rollups.apply(batches[name], name, path, os.path.basename(path).partition(".")[0])
     return rollups.totals()
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from haemoflow.llm import bpe, packing, token_rollups, warc
+from haemoflow.llm import bpe, packing, queries, token_rollups, warc
 
 SPEC = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -64,6 +64,26 @@ def test_totals_follow_inserts_deletes_and_revisions_once(spark):
     assert got == {("a", "en", "v1"): (2, 1, 5), (None, None, "v1"): (1, 1, 1)}
 
 
+def test_token_totals_of_a_corpus_that_changes(spark, monkeypatch):
+    texts = [*odd_texts(200), None]
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    docs = spark.createDataFrame([(f"s{i % 3}", t) for i, t in enumerate(texts)], "source string, text string").withColumn("lang", F.lit("en"))
+    docs.write.parquet(f"{base}/documents.parquet")
+    apply, added, signs = token_rollups.TokenRollups.apply, [], set()
+
+    def watched(self, changes, *rest):
+        signs.update(r.sign for r in changes.select("sign").distinct().collect())
+        added.append(apply(self, changes, *rest))
+
+    monkeypatch.setattr(token_rollups.TokenRollups, "apply", watched)
+    got = {r.source: (r.documents, r.tokens, r.bytes) for r in queries.token_totals(spark, base, SPEC).collect()}
+    library, want = Tokenizer.from_file(SPEC), {}
+    for i, t in enumerate(texts):
+        one = 1, len(library.encode(t or "", add_special_tokens=False).ids), len((t or "").encode())
+        want[f"s{i % 3}"] = tuple(a + b for a, b in zip(want.get(f"s{i % 3}", (0, 0, 0)), one))
+    assert got == want and added == [True, True, True, False] and signs == {1, -1}
+
+
 def test_archive_round_trip_with_equal_null_and_tricky_pages(spark):
     trap = "WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"  # made-up page that looks like a record
     pages = [(5, "u", "same é"), (2, None, "same é"), (9, "u\r\nX: y", None), (7, "u", trap), (8, "u", "")]
