@@ -1,10 +1,9 @@
-"""Similar documents by their word shingles: a MinHash LSH forest with exact verification.
+"""Similar documents by their word shingles: MinHash banding with exact verification.
 
-A forest holds a number of tries over MinHash signatures.  Two documents that
-share a long prefix in some trie are surely similar; shortening the prefix
-finds less similar pairs too.  The join shortens it, from the longest on, until
-a pair at the threshold is found with the target probability, and compares the
-shingle sets of what then falls together.
+Each document has a number of short MinHash signatures.  Their length is the
+longest at which a pair at the threshold shares one of them with the target
+probability.  Documents that share a signature fall together, and their shingle
+sets are compared.
 """
 
 from __future__ import annotations
