@@ -197,10 +197,10 @@ def _parts(values: pa.Array, counts: pa.Array) -> list[np.ndarray]:
 def _answers(graph: Graph, x, norm, ids, first, copies, q, qx, k: int, width: int) -> pa.RecordBatch:
     """Of one shard: for each query the k best rows other than its own."""
     near, _ = graph.search(qx / np.linalg.norm(qx, axis=1, keepdims=True), width)
-    near = near[:, : k + 1]
     of, at = np.nonzero(near >= 0)
     node = near[of, at]
     exact = np.einsum("ij,ij->i", x[node], qx[of]) / (norm[node] * np.linalg.norm(qx, axis=1)[of])
+    exact = np.round(exact, 12)  # one direction scores the same at every length
     size = copies[node]
     pick = np.repeat(first[node] - (np.cumsum(size) - size), size) + np.arange(size.sum())
     of, vec, exact = np.repeat(of, size), ids[pick], np.repeat(exact, size)

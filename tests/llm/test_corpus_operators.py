@@ -81,6 +81,17 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * len(got) and Counter(r.query_id for r in got)[0] == 5
 
 
+def test_equally_near_vectors_are_taken_by_key(spark):
+    """One direction at many lengths: all are equally near, so the smallest keys come first."""
+    rng = np.random.default_rng(9)
+    x = [(rng.normal(size=16)).tolist() for _ in range(60)]
+    same = np.array(x[0])
+    rows = [(i, (same * rng.uniform(0.1, 9)).tolist() if i < 40 else x[i]) for i in range(60)]
+    df = spark.createDataFrame([rows[i] for i in rng.permutation(60)], "vec_id long, embedding array<double>")
+    got = vector_search.nearest(df, df.where("vec_id in (2, 30)")).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in got] == [0, 1, 3, 4, 5, 0, 1, 2, 3, 4]
+
+
 def test_similar_documents_equal_brute_force(spark):
     rng = random.Random(4)
     words = [f"w{i}" for i in range(300)]
