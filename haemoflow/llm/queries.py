@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haemoflow.llm import bpe, embedding_dedup, jaccard_join, packing, quality, sharding, suffix_dedup, token_rollups, vector_search, warc
+from haemoflow.llm import (
+    bpe,
+    embedding_dedup,
+    jaccard_join,
+    packing,
+    periodic_runs,
+    pieces,
+    quality,
+    sharding,
+    suffix_dedup,
+    token_rollups,
+    vector_search,
+    warc,
+    whitening,
+)
 from haemoflow.session import new_run_dir
 
 RECORD_HEADER = 16  # bytes that a stored record takes besides its text
@@ -17,8 +31,8 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
-def _tokenizer(path: str | None) -> str:
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def _tokenizer(path: str | None, name: str = "byte_bpe_50k.json") -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def corpus_shards(spark: SparkSession, base: str, shards: int = 40) -> DataFrame:
@@ -94,7 +108,16 @@ def packed_sequences(spark: SparkSession, base: str, tokenizer: str | None = Non
 
 def token_round_trip(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    coded = bpe.encode_documents(_table(spark, base, "documents"), _tokenizer(tokenizer), decoded=True)
+    return _coding_digests(bpe.encode_documents(_table(spark, base, "documents"), _tokenizer(tokenizer), decoded=True))
+
+
+def piece_round_trip(spark: SparkSession, base: str, model: str | None = None) -> DataFrame:
+    """Digests of every document's ids under a SentencePiece model and of the text decoded from them."""
+    model = _tokenizer(model, "piece_bpe_32k.model")
+    return _coding_digests(pieces.encode_documents(_table(spark, base, "documents"), model, decoded=True))
+
+
+def _coding_digests(coded: DataFrame) -> DataFrame:
     return coded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
     )
@@ -122,3 +145,29 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     return scored.select(
         "doc_id", quality.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The run of most periods in each document, and digests of all runs and of the text without repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    # Of equally many periods the run that comes first stays.
+    more = "if(r.length * best.period > best.length * r.period, r, best)"
+    best = found.withColumn("best", F.expr(f"reduce(runs, get(runs, 0), (best, r) -> {more})"))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    lines = F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
+    return best.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("kept", 256).alias("collapsed_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding on the four leading components, each with mean 0 and variance 1."""
+    white = whitening.whiten(_table(spark, base, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
