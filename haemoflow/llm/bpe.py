@@ -25,7 +25,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from haemoflow.llm.hashing import HashIndex
+from haemoflow.llm.hashing import HashIndex, placed
 from haemoflow.llm.support import chunks, lean_batches, ragged
 
 SPACE, LETTER, NUMBER, OTHER = 0, 1, 2, 3
@@ -113,7 +113,7 @@ class ByteBPE:
         word = np.arange(len(start))
         at, node = start.copy(), np.zeros(len(start), np.int64)
         token, token_end = np.full(len(start), -1, np.int64), start.copy()
-        words, tokens = [], []
+        words, tokens = [word[:0]], [token[:0]]  # there may be no words at all
         while len(word):
             inside = at < end
             to = self.edges.get(node << 8 | data[np.minimum(at, len(data) - 1)])
@@ -340,13 +340,7 @@ def word_starts(points: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _fingerprints(points: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """A 64-bit fingerprint of each word, by which equal words are encoded once."""
-    power = np.full(int(size.max()), 0x9E3779B97F4A7C15, np.uint64)
-    power = np.cumprod(power)
-    mixed = (points.astype(np.uint64) + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    mixed ^= mixed >> np.uint64(29)
-    mixed *= power[np.arange(len(points)) - np.repeat(start, size)]
-    total = np.add.reduceat(mixed, start)
-    return (total ^ total >> np.uint64(31)).view(np.int64)
+    return np.add.reduceat(placed(points, np.arange(len(points)) - np.repeat(start, size)), start).view(np.int64)
 
 
 @lru_cache(maxsize=4)

@@ -1,4 +1,4 @@
-"""An array-based hash table: looks up many 64-bit keys at once."""
+"""Hashes of many values at once, and a hash table on arrays."""
 
 from __future__ import annotations
 
@@ -8,6 +8,23 @@ _FREE = np.int64(-(2**63))
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values so that each bit depends on all."""
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x165667B19E3779F9)
+    return x ^ x >> np.uint64(31)
+
+
+def placed(values: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """A 64-bit value for each sign at its place in a word; their sum is a print of the word.
+
+    Every place has a key of its own.  Powers of one number instead would give
+    equal sums to some different words, whatever the number.
+    """
+    keys = mix(np.arange(1, (int(place.max()) if len(place) else 0) + 2, dtype=np.uint64) * _SPREAD)
+    return mix(values.astype(np.uint64) + keys[place])
+
+
 class HashIndex:
     """Maps distinct int64 keys to int64 values with open addressing; unknown keys give -1."""
 

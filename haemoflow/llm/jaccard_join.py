@@ -16,18 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haemoflow.llm.groups import block_pairs, components, roots
+from haemoflow.llm.hashing import mix, placed
 from haemoflow.llm.support import chunks, flat_bytes, lean_batches, stored, whole_groups
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
-_MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
-
-
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values so that each bit depends on all."""
-    x = (x ^ x >> np.uint64(30)) * _MIX[1]
-    x = (x ^ x >> np.uint64(27)) * _MIX[2]
-    return x ^ x >> np.uint64(31)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_prints(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,16 +39,14 @@ def word_prints(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
         return np.zeros(0, np.uint64), counts
     at = np.flatnonzero(full)
     word = np.cumsum(begins[at]) - 1
-    place = at - start[word]
-    power = np.cumprod(np.full(int(place.max()) + 1, _MIX[0]))
-    value = mix(data[at].astype(np.uint64) + np.uint64(1)) * power[place]
+    value = placed(data[at], at - start[word])
     return mix(np.add.reduceat(value, np.searchsorted(at, start))), counts
 
 
 def shingles(texts: pa.Array, words: int = 5) -> list[np.ndarray]:
     """The distinct prints of ``words`` words in a row of each text; a shorter text is one shingle, an empty one has none."""
     prints, counts = word_prints(*flat_bytes(texts))
-    power = np.cumprod(np.full(words, _MIX[0]))
+    power = np.cumprod(np.full(words, _STEP))
     window = np.zeros(max(0, len(prints) - words + 1), np.uint64)
     for k in range(words):
         window += prints[k : k + len(window)] * power[k]
@@ -99,11 +91,11 @@ def sign(docs: DataFrame, trees: int, length: int, key: str, text: str, words: i
             ids = batch.column("id").to_numpy(zero_copy_only=False)
             keep = [i for i, s in enumerate(sets) if len(s)]
             h1 = np.array([sets[i].sum(dtype=np.uint64) for i in keep], np.uint64)
-            h2 = np.array([mix(sets[i] ^ _MIX[0]).sum(dtype=np.uint64) for i in keep], np.uint64)
+            h2 = np.array([mix(sets[i] ^ _STEP).sum(dtype=np.uint64) for i in keep], np.uint64)
             lows = np.array([signature(sets[i], hashes) for i in keep], np.uint64).reshape(len(keep), trees, length)
             prefix = np.zeros((len(keep), trees), np.uint64)
             for k in range(length):
-                prefix = mix(prefix * _MIX[0] + lows[:, :, k] + np.uint64(1))
+                prefix = mix(prefix * _STEP + lows[:, :, k] + np.uint64(1))
             ends = pa.array(np.arange(len(keep) + 1) * trees, pa.int32())
             columns = [pa.array(ids[keep]), *(pa.array(h.view(np.int64)) for h in (h1, h2))]
             yield pa.RecordBatch.from_arrays(

@@ -133,26 +133,31 @@ def train(
     key: str = "doc_id",
     text: str = "text",
     sample: int = 4000,
-    most_bytes: int = 65536,
+    most_passages: int = 64,
     epochs: int = 12,
     seed: int = 7,
 ) -> AttentionModel | None:
     """Fit a model to ``sample`` labelled documents, drawn by a seeded hash, half of each label where there are enough.
 
-    Rows held out for tests, rows with a null key or label and texts over
-    ``most_bytes`` are no part of the sample; both bounds keep what reaches the
+    Rows held out for tests and rows with a null key or label are no part of
+    the sample.  Of a text with more than ``most_passages`` passages the model
+    learns from that many, drawn by the seed.  Both bounds keep what reaches the
     Spark driver at a fixed size.  None if fewer than two labels are found.
     """
     known = labels.where(F.col(label).isin(0, 1) & ~held_out(key)).groupBy(key).agg(F.min(label).cast("int").alias("_label"))
     draw = lambda x: known.where(F.col("_label") == x).orderBy(F.xxhash64(F.lit(seed), F.col(key)), key).limit(sample // 2)
-    fits = F.coalesce(F.octet_length(text), F.lit(0)) <= most_bytes
-    chosen = docs.select(key, text).where(fits).join(F.broadcast(draw(0).union(draw(1))), key)
+    chosen = docs.select(key, text).join(F.broadcast(draw(0).union(draw(1))), key)
+
+    def drawn(bag: np.ndarray) -> np.ndarray:
+        if len(bag) <= most_passages:
+            return bag
+        return bag[np.sort(np.random.default_rng([seed, len(bag)]).choice(len(bag), most_passages, replace=False))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, text):
             x, passages = passage_features(batch.column(text))
             ends = np.r_[0, np.cumsum(passages)]
-            raw = [x[a:b].astype(np.float16).tobytes() for a, b in zip(ends, ends[1:])]
+            raw = [drawn(x[a:b]).astype(np.float16).tobytes() for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(key), batch.column("_label"), pa.array(raw, pa.binary())], names=["k", "y", "x"])
 
     kind = docs.schema[key].dataType.simpleString()
@@ -168,7 +173,7 @@ def train(
 def score(docs: DataFrame, model: AttentionModel | None, text: str = "text", name: str = "score") -> DataFrame:
     """Add the chance, 0 to 1, that a document is of good quality; other columns pass through.
 
-    A null text scores as an empty one.  Without a model every score is 0.5.
+    An input column called ``name`` is replaced.  A null text scores as an empty one.  Without a model every score is 0.5.
     """
     lean_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
@@ -179,7 +184,8 @@ def score(docs: DataFrame, model: AttentionModel | None, text: str = "text", nam
                 out = np.full(batch.num_rows, 0.5)
             else:
                 out, _ = sent.value.forward(*passage_features(batch.column(text)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.float64())], names=[*batch.schema.names, name])
+            others = [c for c in batch.schema.names if c != name]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, others), pa.array(out, pa.float64())], names=[*others, name])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != name)
     return docs.mapInArrow(run, f"{schema}, `{name}` double")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from haemoflow.llm import bpe, packing, queries, token_rollups, warc
+from haemoflow.llm import bpe, packing, quality, queries, token_rollups, warc
 
 SPEC = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -31,6 +31,17 @@ def test_codec_equals_the_library():
     assert codec.decode(ids, counts) == texts
 
 
+def test_batches_without_short_words_and_words_with_equal_sums():
+    library, codec = Tokenizer.from_file(SPEC), bpe.ByteBPE(bpe.read_spec(SPEC))
+    # Made-up words of two letters each in the order of the Thue-Morse sequence: sums of powers can't tell them apart.
+    order = [bin(i).count("1") % 2 for i in range(1024)]
+    twins = ["".join("ab"[x] for x in order), "".join("ba"[x] for x in order)]
+    for texts in (["x" * 100], ["hello"], ["hello " + "y" * 90], twins):
+        ids, counts = codec.encode(texts)
+        ends = np.r_[0, np.cumsum(counts)]
+        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_places_every_id_once(spark):
     texts = [*odd_texts(200), None, "one two three " * 900]
     docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string").withColumn("length", F.lit("clash"))
@@ -84,6 +95,14 @@ def test_token_totals_of_a_corpus_that_changes(spark, monkeypatch):
     assert got == want and added == [True, True, True, False] and signs == {1, -1}
 
 
+def test_long_texts_teach_the_quality_model(spark):
+    good, bad = "a calm and ordinary sentence. " * 4000, "#$%@! 4711 ~~ " * 8000  # made up for the test; 110 KB each
+    rows = [(i, good if i % 2 else bad, i % 2) for i in range(60)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string").withColumn("score", F.lit("clash"))
+    model = quality.train(docs, spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, quality int"))
+    assert all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in quality.score(docs, model).collect())
+
+
 def test_archive_round_trip_with_equal_null_and_tricky_pages(spark):
     trap = "WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"  # made-up page that looks like a record
     pages = [(5, "u", "same é"), (2, None, "same é"), (9, "u\r\nX: y", None), (7, "u", trap), (8, "u", "")]
