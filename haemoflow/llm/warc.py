@@ -45,7 +45,7 @@ def write_archive(
     least_bytes: int = 0,
     records_per_file: int = 2000,
 ) -> None:
-    """Write one WARC/1.1 record for each row to files in ``folder``, a new folder.
+    """Write one WARC/1.1 record for each row to compressed files in ``folder``, a new folder.
 
     The page with the smallest key among equal payloads of ``least_bytes`` or
     more is a response; the others revisit it.  Shorter payloads are always
@@ -85,7 +85,7 @@ def write_archive(
     )
     lines = rows.withColumn("block", block).select(record.alias("value"))
     # Two line ends close each record: the separator of Spark's text writer.
-    lines.write.option("lineSep", END * 2).option("maxRecordsPerFile", records_per_file).text(folder)
+    lines.write.option("lineSep", END * 2).option("maxRecordsPerFile", records_per_file).option("compression", "gzip").text(folder)
 
 
 @dataclass
