@@ -368,16 +368,21 @@ def normalize_email(c: Column) -> Column:
     return F.when(gmail, F.concat(g_local, F.lit("@gmail.com"))).otherwise(e)
 
 
+def normalized_rows(donor: DataFrame) -> DataFrame:
+    """All donor rows and columns, with texts trimmed, defaults filled in and e-mail addresses in their normal form."""
+    return donor.withColumns({
+        "first_name": trim_ws("first_name"),
+        "last_name": trim_ws("last_name"),
+        "phone": trim_ws("phone"),
+        "email": normalize_email(blank_to_null("email")),
+        "address": blank_to_null("address"),
+        "is_eligible": F.coalesce("is_eligible", F.lit(True)),
+    })
+
+
 def normalize_donors(donor: DataFrame) -> DataFrame:
-    return donor.select(
-        "donor_id",
-        trim_ws("first_name").alias("first_name"),
-        trim_ws("last_name").alias("last_name"),
-        trim_ws("phone").alias("phone"),
-        normalize_email(blank_to_null("email")).alias("email"),
-        blank_to_null("address").alias("address"),
-        F.coalesce("is_eligible", F.lit(True)).alias("is_eligible"),
-    )
+    """The normalised columns of every donor."""
+    return normalized_rows(donor).select("donor_id", "first_name", "last_name", "phone", "email", "address", "is_eligible")
 
 
 def donor_state_drift(donor: DataFrame, donations: DataFrame) -> DataFrame:

@@ -190,12 +190,8 @@ def credit_postings(postings: DataFrame, blood_inventory: DataFrame, shelf_life_
     return postings.join(F.broadcast(lookup), ["blood_group_id", "donation_date"])
 
 
-def post_donations_to_stock(donations: DataFrame, blood_inventory: DataFrame,
-                            shelf_life_days: int = POLICY.shelf_life_days) -> DataFrame:
-    """Credit every donation to a batch; one row per batch that received units."""
-    moves = credit_postings(
-        once(donations, "donation_id", "blood_group_id", "donation_date", "units_donated"), blood_inventory, shelf_life_days
-    )
+def credited_batches(moves: DataFrame, blood_inventory: DataFrame) -> DataFrame:
+    """One row per batch that received units, with its new balance."""
     credited = moves.groupBy("blood_group_id", "inventory_id", "opened_on", "expiry_date").agg(
         F.sum("units_donated").alias("credited")
     )
@@ -207,17 +203,27 @@ def post_donations_to_stock(donations: DataFrame, blood_inventory: DataFrame,
     )
 
 
-def record_donations(donations: DataFrame, donor: DataFrame, blood_inventory: DataFrame) -> DataFrame:
-    """Admit donations, then credit each admitted one to its batch."""
-    decisions = admit_donations(donations, donor)
+def posted_donations(donations: DataFrame, blood_inventory: DataFrame, shelf_life_days: int = POLICY.shelf_life_days) -> DataFrame:
+    """Every donation, once, with the batch it credits."""
+    postings = once(donations, "donation_id", "blood_group_id", "donation_date", "units_donated")
+    return credit_postings(postings, blood_inventory, shelf_life_days)
+
+
+def post_donations_to_stock(donations: DataFrame, blood_inventory: DataFrame,
+                            shelf_life_days: int = POLICY.shelf_life_days) -> DataFrame:
+    """Credit every donation to a batch; one row per batch that received units."""
+    return credited_batches(posted_donations(donations, blood_inventory, shelf_life_days), blood_inventory)
+
+
+def admitted_donations(donations: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The admitted donations, once each, with what stock postings need."""
     admitted = donations.join(decisions.filter("admitted").select("donation_id"), "donation_id", "left_semi")
-    moves = credit_postings(
-        once(admitted, "donation_id", "donor_id", "blood_group_id", "donation_date", "units_donated"), blood_inventory
-    )
-    return moves.select(
-        "donation_id", "donor_id", "blood_group_id", "units_donated", "inventory_id",
-        F.col("expiry_date").alias("batch_expiry"),
-    )
+    return once(admitted, "donation_id", "donor_id", "blood_group_id", "donation_date", "units_donated")
+
+
+def record_donations(donations: DataFrame, decisions: DataFrame, blood_inventory: DataFrame) -> DataFrame:
+    """Credit each admitted donation to its batch."""
+    return credit_postings(admitted_donations(donations, decisions), blood_inventory)
 
 
 # ------------------------------------------------------------------ allocation

@@ -4,6 +4,9 @@
 table.  Parameters default to the packaged reporting date; pass ``as_of``
 explicitly in production.  Tables with repeated extract rows (donation,
 audit_log) are read once per key.
+
+Jobs that change tables publish them together in a store (``sources.publish``)
+in the folder ``out``, a new one below the checkpoint root when not given.
 """
 
 from __future__ import annotations
@@ -11,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haemoflow.operators import accounts, billing, listings, quality, rankings, reports, supply
+from haemoflow.operators import accounts, billing, listings, postings, quality, rankings, replay, reports, supply
 from haemoflow.policy import DEFAULT_AS_OF, DEFAULT_AS_OF_TS, POLICY
 from haemoflow.session import new_run_dir
 from haemoflow.sources import load
+from haemoflow.sources.publish import Run, Store
 from haemoflow.sources.schemas import TABLES
 from haemoflow.sources.tables import Tables, once
 from haemoflow.streaming import admissions, audit_activity, lockouts, stock
@@ -28,6 +32,11 @@ def _t(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
 
 
+def _store(spark: SparkSession, out: str | None, purpose: str) -> Store:
+    """The store in folder ``out``, or in a new folder under the checkpoint root."""
+    return Store(spark, out or new_run_dir(spark, purpose))
+
+
 # ------------------------------------------------------------------ reports
 
 def blood_stock(spark: SparkSession, base: str) -> DataFrame:
@@ -184,9 +193,11 @@ def booking_locations(spark: SparkSession, base: str, site: str = POLICY.main_si
     return listings.booking_locations(t.hospital, t.donation_camp, site)
 
 
-def notification_outbox(spark: SparkSession, base: str) -> DataFrame:
+def notification_outbox(spark: SparkSession, base: str, out: str | None = None, batch: str = "requests") -> DataFrame:
+    """Appends the notifications of one batch of requests to ``outbox``, once however often the batch is sent."""
     t = _t(spark, base)
-    return listings.notification_outbox(t.blood_request, t.hospital)
+    with _store(spark, out, "notifications").publish(batch) as run:
+        return run.append(outbox=listings.notification_outbox(t.blood_request, t.hospital))["outbox"]
 
 
 def account_visible_records(spark: SparkSession, base: str) -> DataFrame:
@@ -273,33 +284,41 @@ def donor_search_page(spark: SparkSession, base: str, term: str | None = "a", gr
 
 # ------------------------------------------------------------------ quality
 
-def validate_accounts(spark: SparkSession, base: str) -> DataFrame:
-    return quality.rule_results(_t(spark, base).user_account, "user_id", quality.account_rules())
+def _validate(spark: SparkSession, out: str | None, name: str, rows: DataFrame, key: str, rules) -> DataFrame:
+    """Publish the rows that pass as ``name`` and the others, with the first rule they fail, as ``name``_quarantine."""
+    valid, failed = quality.split_valid(rows, rules)
+    with _store(spark, out, f"validate-{name}").publish("validation") as run:
+        tables = run.replace(**{name: valid, f"{name}_quarantine": failed})
+    passed = tables[name].select(key, F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
+    return passed.unionByName(tables[f"{name}_quarantine"].select(key, F.lit(False).alias("valid"), "reason"))
+
+
+def validate_accounts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return _validate(spark, out, "user_account", _t(spark, base).user_account, "user_id", quality.account_rules())
 
 
-def validate_donors(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return quality.rule_results(_t(spark, base).donor, "donor_id", quality.donor_rules(as_of))
+def validate_donors(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    return _validate(spark, out, "donor", _t(spark, base).donor, "donor_id", quality.donor_rules(as_of))
 
 
-def validate_hospitals(spark: SparkSession, base: str) -> DataFrame:
-    return quality.rule_results(_t(spark, base).hospital, "hospital_id", quality.hospital_rules())
+def validate_hospitals(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return _validate(spark, out, "hospital", _t(spark, base).hospital, "hospital_id", quality.hospital_rules())
 
 
-def validate_donations(spark: SparkSession, base: str) -> DataFrame:
-    donations = once(_t(spark, base).donation, "donation_id", "donor_id", "units_donated")
-    return quality.rule_results(donations, "donation_id", quality.donation_rules())
+def validate_donations(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return _validate(spark, out, "donation", _t(spark, base).donations, "donation_id", quality.donation_rules())
 
 
-def validate_requests(spark: SparkSession, base: str) -> DataFrame:
-    return quality.rule_results(_t(spark, base).blood_request, "request_id", quality.request_rules())
+def validate_requests(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return _validate(spark, out, "blood_request", _t(spark, base).blood_request, "request_id", quality.request_rules())
 
 
-def validate_appointments(spark: SparkSession, base: str) -> DataFrame:
-    return quality.rule_results(_t(spark, base).appointment, "appointment_id", quality.appointment_rules())
+def validate_appointments(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return _validate(spark, out, "appointment", _t(spark, base).appointment, "appointment_id", quality.appointment_rules())
 
 
-def validate_camps(spark: SparkSession, base: str) -> DataFrame:
-    return quality.rule_results(_t(spark, base).donation_camp, "camp_id", quality.camp_rules())
+def validate_camps(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return _validate(spark, out, "donation_camp", _t(spark, base).donation_camp, "camp_id", quality.camp_rules())
 
 
 def _all(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -319,12 +338,18 @@ def orphan_references(spark: SparkSession, base: str) -> DataFrame:
     return quality.orphan_references(_all(spark, base))
 
 
-def clean_text(spark: SparkSession, base: str) -> DataFrame:
-    return quality.clean_text(_t(spark, base).donation_camp)
+def clean_text(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Publishes ``donation_camp`` with clean texts."""
+    with _store(spark, out, "clean-text").publish("clean") as run:
+        return run.replace(donation_camp=quality.clean_text(_t(spark, base).donation_camp))["donation_camp"]
 
 
-def normalize_donors(spark: SparkSession, base: str) -> DataFrame:
-    return quality.normalize_donors(_t(spark, base).donor)
+def normalize_donors(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Publishes ``donor`` with normalised values."""
+    donor = _t(spark, base).donor
+    with _store(spark, out, "normalize-donors").publish("normalize") as run:
+        clean = run.replace(donor=quality.normalized_rows(donor))["donor"]
+    return clean.select(*quality.normalize_donors(donor).columns)
 
 
 def donor_state_drift(spark: SparkSession, base: str) -> DataFrame:
@@ -339,19 +364,43 @@ def deletable_records(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------------ supply
 
-def admit_donations(spark: SparkSession, base: str) -> DataFrame:
-    t = _t(spark, base)
-    return supply.admit_donations(t.donation, t.donor).drop("donation_date")
+def _admission(run: Run, t: Tables) -> DataFrame:
+    """Write what admission decides: admitted donations, refused attempts with their reason, and donors as they are afterwards."""
+    decided = run.replace(admission=supply.admit_donations(t.donation, t.donor))["admission"]
+    admitted = decided.where("admitted").select("donation_id")
+    run.replace(
+        donation=t.donations.join(admitted, "donation_id", "left_semi"),
+        refused_donation=decided.where("not admitted").drop("admitted"),
+        donor=supply.donor_state_after(t.donor, decided),
+    )
+    return decided
+
 
+def admit_donations(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Publishes ``donation`` (admitted), ``refused_donation`` and ``donor``."""
+    with _store(spark, out, "admit-donations").publish("admission") as run:
+        return _admission(run, _t(spark, base)).drop("donation_date")
 
-def record_donations(spark: SparkSession, base: str) -> DataFrame:
+
+def record_donations(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Publishes ``donation`` (admitted), ``refused_donation``, ``donor`` and ``blood_inventory`` together."""
     t = _t(spark, base)
-    return supply.record_donations(t.donation, t.donor, t.blood_inventory)
+    with _store(spark, out, "record-donations").publish("recording") as run:
+        decided = _admission(run, t)
+        moves = supply.record_donations(t.donation, decided, t.blood_inventory)
+        moves = run.append(stock_movement=moves)["stock_movement"]
+        run.replace(blood_inventory=postings.moved_stock(t.blood_inventory, moves.withColumn("units", F.col("units_donated"))))
+    return moves.select("donation_id", "donor_id", "blood_group_id", "units_donated", "inventory_id", F.col("expiry_date").alias("batch_expiry"))
 
 
-def post_donations_to_stock(spark: SparkSession, base: str) -> DataFrame:
+def post_donations_to_stock(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Publishes ``blood_inventory`` and appends a ``stock_movement`` for each donation."""
     t = _t(spark, base)
-    return supply.post_donations_to_stock(t.donation, t.blood_inventory)
+    moves = supply.posted_donations(t.donation, t.blood_inventory)
+    with _store(spark, out, "post-donations").publish("posting") as run:
+        moves = run.append(stock_movement=moves)["stock_movement"]
+        run.replace(blood_inventory=postings.moved_stock(t.blood_inventory, moves.withColumn("units", F.col("units_donated"))))
+    return supply.credited_batches(moves, t.blood_inventory)
 
 
 def allocate_requests(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -359,9 +408,43 @@ def allocate_requests(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> Da
     return supply.allocate_requests(t.blood_request, t.blood_inventory, as_of)
 
 
-def fulfil_requests(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    t = _t(spark, base)
-    return supply.fulfil_requests(t.blood_request, t.blood_inventory, as_of)
+def fulfil_requests(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, out: str | None = None, staff_id: int = 1) -> DataFrame:
+    """Publishes new ``request_fulfillment`` and ``invoice`` rows with ``blood_request`` and ``blood_inventory`` as they are afterwards."""
+    t = _t(spark, base)
+    with _store(spark, out, "fulfil-requests").publish(f"fulfil-{as_of}") as run:
+        decided = run.replace(allocation=supply.fulfil_requests(t.blood_request, t.blood_inventory, as_of))["allocation"]
+        served = decided.where("inventory_id is not null").withColumn("fulfilled_at", F.lit(as_of).cast("timestamp"))
+        given = run.append(request_fulfillment=postings.new_fulfilments(served, t.request_fulfillment, staff_id))["request_fulfillment"]
+        billed = given.join(served.select("request_id", "hospital_id", "amount"), "request_id").withColumn("issued_date", F.col("fulfilled_at"))
+        run.append(invoice=postings.new_invoices(billed, t.invoice))
+        moves = served.select("inventory_id", (-F.col("units_provided")).alias("units"))
+        run.replace(
+            blood_request=postings.with_status(t.blood_request, served, "Approved"),
+            blood_inventory=postings.debited_stock(t.blood_inventory, moves),
+        )
+    return decided
+
+
+def replay_supply(spark: SparkSession, base: str, out: str | None = None, staff_id: int = 1) -> DataFrame:
+    """Publishes a ``request_fulfillment`` for each request served and the final ``blood_inventory``, opened batches included."""
+    t = _t(spark, base)
+    pending = t.blood_request.where("status = 'Pending'")
+    admitted = supply.admitted_donations(t.donation, supply.admit_donations(t.donation, t.donor))
+    with _store(spark, out, "replay-supply").publish("replay") as run:
+        credits = run.replace(credit=replay.daily_credits(admitted, t.blood_inventory))["credit"]
+        served = replay.replay(pending, replay.stock_before(t.blood_inventory, credits), credits)
+        served = run.replace(served=served)["served"]
+        taken = pending.select("request_id", "blood_group_id", "units_required").join(served, "request_id")
+        taken = taken.join(F.broadcast(credits.select("blood_group_id", "opened_on", "expiry_date").where("opened_on is not null").distinct()),
+                           ["blood_group_id", "opened_on"], "left")
+        given = postings.with_batch_ids(taken, t.blood_inventory).select(
+            "request_id", "inventory_id", F.col("units_required").alias("units_provided"), F.col("served_on").cast("timestamp").alias("fulfilled_at"))
+        columns = ["blood_group_id", "inventory_id", "opened_on", "expiry_date", "units"]
+        moves = credits.select(*columns).unionByName(taken.withColumn("units", -F.col("units_required")).select(*columns))
+        run.append(request_fulfillment=postings.new_fulfilments(given, t.request_fulfillment, staff_id))
+        run.replace(blood_inventory=postings.moved_stock(t.blood_inventory, moves))
+    return pending.select("request_id", "request_date").join(served, "request_id", "left").select(
+        "request_id", "served_on", "inventory_id", F.datediff("served_on", "request_date").alias("wait_days"))
 
 
 def stock_ledger(spark: SparkSession, base: str) -> DataFrame:
@@ -390,9 +473,13 @@ def rate_limit_breaches(spark: SparkSession, base: str) -> DataFrame:
     return accounts.rate_limit_breaches(_t(spark, base).audit_log)
 
 
-def apply_account_transitions(spark: SparkSession, base: str) -> DataFrame:
+def apply_account_transitions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Publishes ``user_account`` as it is afterwards."""
     t = _t(spark, base)
-    return accounts.apply_account_transitions(t.user_account, t.audit_log)
+    with _store(spark, out, "account-transitions").publish("transitions") as run:
+        changed = run.replace(transition=accounts.apply_account_transitions(t.user_account, t.audit_log))["transition"]
+        run.replace(user_account=accounts.with_transitions(t.user_account, changed))
+    return changed
 
 
 # ------------------------------------------------------------------ sources

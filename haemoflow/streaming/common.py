@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from haemoflow.sources.publish import read_if_written
 from haemoflow.sources.schemas import schema
 
 
@@ -29,20 +29,6 @@ def batch_folder_writer(sink: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """A state table, or None while nothing has been written to it.
-
-    Any other failure is raised: taken for a missing table, it would restart
-    the stream from empty state.
-    """
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
-
-
 def run_until_caught_up(stream: DataFrame, sink_fn, checkpoint: str, output_mode: str = "append", name: str | None = None):
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(sink_fn)

@@ -119,3 +119,34 @@ def breaches(entries):
             if n > cap:
                 out[(cls, lid)] = (client, n, start)
     return out
+
+
+def replay(donations, donors, requests, batches):
+    """Supply day by day: credits of admitted donations first, then every waiting request in queue order.
+
+    Returns {request_id: (day, inventory_id or ('opened', day of opening))} and the final balance of each batch.
+    """
+    reasons = admit(donations, donors)
+    admitted = [d for d in donations if reasons[d["donation_id"]] is None]
+    batch_of = post(admitted, batches)
+    stock = {b["inventory_id"]: [b["blood_group_id"], b["expiry_date"], Decimal(b["units_available"])] for b in batches}
+    pending = [r for r in requests if r["status"] == "Pending"]
+    pending.sort(key=lambda r: (URGENCY.get(r["urgency"], 0), r["required_by_date"] is not None,
+                                r["required_by_date"] or dt.date.min, r["request_id"]))
+    served = {}
+    for day in sorted({d["donation_date"] for d in admitted} | {r["request_date"] for r in pending}):
+        for d in admitted:
+            if d["donation_date"] == day:
+                batch, expiry = batch_of[d["donation_id"]]
+                key = (*batch, d["blood_group_id"]) if isinstance(batch, tuple) else batch
+                stock.setdefault(key, [d["blood_group_id"], expiry, Decimal(0)])[2] += d["units_donated"]
+        for r in pending:
+            if r["request_id"] in served or r["request_date"] > day:
+                continue
+            fits = [(b[1], isinstance(k, tuple), k) for k, b in stock.items()
+                    if b[0] == r["blood_group_id"] and b[1] > day and b[2] >= r["units_required"]]
+            if fits:
+                key = min(fits)[2]
+                stock[key][2] -= r["units_required"]
+                served[r["request_id"]] = (day, key[:2] if isinstance(key, tuple) else key)
+    return served, {k: b[2] for k, b in stock.items()}
