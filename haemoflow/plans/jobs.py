@@ -516,10 +516,10 @@ def stream_audit_activity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_stock(spark: SparkSession, base: str) -> DataFrame:
-    """Runs the stock stream over the donation extracts in ``base``; returns the allocations made."""
+    """Runs the stock stream over the donation extracts in ``base``; returns the requests served, with day and batch."""
     _t(spark, base)
     out = stock.stream_stock(spark, base, base)
-    return out["allocations"].select("request_id", "inventory_id", "balance_after", "as_of", "batch_id")
+    return out["allocations"].select("request_id", "served_on", "blood_group_id", "inventory_id", "opened_on", "units_required")
 
 
 def expired_stock_by_month(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:

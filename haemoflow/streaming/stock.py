@@ -1,124 +1,125 @@
-"""Stock as a stream: admissions, stock credits and allocations interleaved in time.
-
-Each micro-batch of arriving donations is admitted against the current
-donor state, credited to the current batches, and then the pending
-requests made up to the batch's latest donation date are allocated
-first-expiry-first-out from the updated balances.  State lives as
-per-batch deltas (changed donors, changed or opened stock batches,
-served requests) over the base tables, so a batch writes only what it
-changed; the current state is the base with the latest delta per key.
-Low-stock alerts (dashboard bounds) are written for every batch.
+"""Stock as a stream: donations, stock postings and served requests in time order, however donations arrive.
+
+A late donation can change what happened on every later day.  So a micro-batch
+finds the earliest day whose credits it changes and replays supply from there;
+allocations of earlier days stand.  What it keeps between batches is small:
+the admitted donation of each donor it touched, the changes of units credited by
+blood group and day, and the allocations from the replayed day on.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from haemoflow.functions.ordering import global_position
+from haemoflow.operators import postings, replay
 from haemoflow.operators.reports import blood_stock, stock_levels
-from haemoflow.operators.supply import admit_donations, allocate, credit_postings, donor_state_after
+from haemoflow.operators.supply import admit_donations
 from haemoflow.session import new_run_dir
-from haemoflow.sources.tables import read_table
-from haemoflow.streaming.common import read_if_written, run_until_caught_up, stream_table
-
-
-# Balances kept by the stream: credits can carry a batch past the source column's 9999.99.
-BALANCE = "decimal(18,2)"
+from haemoflow.sources.publish import read_if_written
+from haemoflow.sources.tables import once, read_table
+from haemoflow.streaming.common import run_until_caught_up, stream_table
 
+DONATION = ["donation_id", "donor_id", "blood_group_id", "donation_date", "units_donated"]
+BUCKETS = 64
 
-def _widened(inventory: DataFrame) -> DataFrame:
-    return inventory.withColumn("units_available", F.col("units_available").cast(BALANCE))
 
-
-def _read_or_none(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What batches before ``batch_id`` wrote to ``path``: a batch that runs again must not see itself."""
     rows = read_if_written(spark, path)
-    return None if rows is None else rows.filter(F.col("batch_id") < batch_id)
-
-
-def _current(base_df: DataFrame, deltas: DataFrame | None, key: str) -> DataFrame:
-    """Base rows overridden by the latest delta per key (deltas may add keys)."""
-    if deltas is None:
-        return base_df
-    w = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
-    last = deltas.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select(*base_df.columns)
-    return base_df.join(last.select(key), key, "left_anti").unionByName(last)
+    return None if rows is None else rows.where(F.col("batch_id") < batch_id)
+
+
+def _changed_credits(batch: DataFrame, batch_id: int, donor: DataFrame, run: str) -> DataFrame:
+    """Store the new donations; units that each blood group and day gains or loses as donors' admitted donations change."""
+    spark = batch.sparkSession
+    bucket = F.pmod(F.xxhash64("donor_id"), F.lit(BUCKETS)).cast("int")
+    fresh = once(batch, *DONATION).withColumn("bucket", bucket)
+    fresh.write.mode("overwrite").partitionBy("bucket").parquet(f"{run}/attempts/batch_id={batch_id}")
+    attempts = read_if_written(spark, f"{run}/attempts")
+    if attempts is None:
+        return spark.createDataFrame([], "blood_group_id long, donation_date date, units_donated decimal(18,2)")
+    buckets = [r.bucket for r in attempts.where(F.col("batch_id") == batch_id).select("bucket").distinct().collect()]  # BUCKETS at most
+    attempts = attempts.where(F.col("bucket").isin(buckets) & (F.col("batch_id") <= batch_id))
+    touched = attempts.where(F.col("batch_id") == batch_id).select("donor_id").distinct()
+    history = attempts.join(touched, "donor_id", "left_semi")
+
+    def admitted(rows: DataFrame, sign: int) -> DataFrame:
+        rows = once(rows, *DONATION)
+        taken = rows.join(admit_donations(rows, donor).where("admitted").select("donation_id"), "donation_id", "left_semi")
+        return taken.select("blood_group_id", "donation_date", (F.col("units_donated") * sign).alias("units_donated"))
+
+    both = admitted(history, 1).union(admitted(history.where(F.col("batch_id") < batch_id), -1))
+    changes = both.groupBy("blood_group_id", "donation_date").agg(F.sum("units_donated").cast("decimal(18,2)").alias("units_donated"))
+    return changes.where("units_donated != 0")
+
+
+def allocations(spark: SparkSession, run: str, before: int = 1 << 62) -> DataFrame | None:
+    """The allocations that hold: those of each batch on days that no later batch has replayed."""
+    found = _earlier(spark, f"{run}/allocations", before)
+    replayed = _earlier(spark, f"{run}/replayed", before)
+    if found is None or replayed is None:
+        return None
+    later = F.broadcast(replayed.select(F.col("batch_id").alias("_later"), "since"))  # one row for each batch
+    overtaken = (F.col("_later") > F.col("batch_id")) & (F.col("served_on") >= F.col("since"))
+    return found.join(later, overtaken, "left_anti")
 
 
 def _batch_writer(base: str, run: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        donor0 = read_table(spark, base, "donor")
-        inv0 = _widened(read_table(spark, base, "blood_inventory"))
-        requests = read_table(spark, base, "blood_request")
-        donor = _current(donor0, _read_or_none(spark, f"{run}/donor", batch_id), "donor_id")
-        inv = _current(inv0, _read_or_none(spark, f"{run}/inventory", batch_id), "inventory_id")
-        seen = _read_or_none(spark, f"{run}/decisions", batch_id)
-        served = _read_or_none(spark, f"{run}/allocations", batch_id)
-        fresh = batch.dropDuplicates(["donation_id"])
-        if seen is not None:
-            fresh = fresh.join(seen.select("donation_id"), "donation_id", "left_anti")
-        fresh = fresh.persist()
-        horizon = fresh.agg(F.max("donation_date")).collect()[0][0]
-        if horizon is None:
-            fresh.unpersist()
+        donor, inventory = read_table(spark, base, "donor"), read_table(spark, base, "blood_inventory")
+        pending = read_table(spark, base, "blood_request").where("status = 'Pending'")
+        _changed_credits(batch, batch_id, donor, run).write.mode("overwrite").parquet(f"{run}/credits/batch_id={batch_id}")
+        credited = spark.read.parquet(f"{run}/credits").where(F.col("batch_id") <= batch_id)
+        changed = credited.where(F.col("batch_id") == batch_id).agg(F.min("donation_date")).first()[0]
+        served = allocations(spark, run, batch_id)
+        if changed is None and served is not None:
             return
-        decisions = admit_donations(fresh, donor)
-        decisions.write.mode("overwrite").parquet(f"{run}/decisions/batch_id={batch_id}")
-        admitted = fresh.join(spark.read.parquet(f"{run}/decisions/batch_id={batch_id}").filter("admitted")
-                              .select("donation_id"), "donation_id", "left_semi")
-        credits = credit_postings(admitted.select("donation_id", "blood_group_id", "donation_date", "units_donated"), inv)
-        existing = credits.filter(F.col("inventory_id").isNotNull()).groupBy("inventory_id").agg(
-            F.sum("units_donated").alias("_add"))
-        opened = credits.filter(F.col("inventory_id").isNull()).groupBy("blood_group_id", "opened_on", "expiry_date").agg(
-            F.sum("units_donated").alias("_add"))
-        top = inv.agg(F.coalesce(F.max("inventory_id"), F.lit(0)).alias("_top"))
-        opened = global_position(opened, [F.col("blood_group_id"), F.col("opened_on")], "_pos").crossJoin(top)
-        new_batches = opened.select((F.col("_top") + F.col("_pos")).alias("inventory_id"), "blood_group_id",
-                                    F.col("_add").cast(BALANCE).alias("units_available"), "expiry_date",
-                                    F.lit(None).cast("timestamp").alias("last_updated"))
-        credited = inv.join(existing, "inventory_id", "left").select(
-            "inventory_id", "blood_group_id",
-            (F.col("units_available") + F.coalesce("_add", F.lit(0))).cast(BALANCE).alias("units_available"),
-            "expiry_date", "last_updated", F.col("_add").isNotNull().alias("_touched")).unionByName(
-            new_batches.withColumn("_touched", F.lit(True)))
-        pending = requests.filter((F.col("status") == "Pending") & (F.col("request_date") <= F.lit(horizon)))
-        if served is not None:
-            pending = pending.join(served.select("request_id"), "request_id", "left_anti")
-        alloc = allocate(pending, credited.drop("_touched"), horizon).filter(F.col("inventory_id").isNotNull())
-        alloc.withColumn("as_of", F.lit(horizon)).write.mode("overwrite").parquet(f"{run}/allocations/batch_id={batch_id}")
-        alloc = spark.read.parquet(f"{run}/allocations/batch_id={batch_id}")
-        low = alloc.groupBy("inventory_id").agg(F.min("balance_after").alias("_left"))
-        after = credited.join(low, "inventory_id", "left").select(
-            "inventory_id", "blood_group_id",
-            F.coalesce(F.col("_left"), F.col("units_available")).cast(BALANCE).alias("units_available"),
-            "expiry_date", "last_updated", (F.col("_touched") | F.col("_left").isNotNull()).alias("_touched"))
-        after.filter("_touched").drop("_touched").write.mode("overwrite").parquet(f"{run}/inventory/batch_id={batch_id}")
-        changed = donor_state_after(donor, decisions.filter("admitted")).join(
-            decisions.filter("admitted").select("donor_id"), "donor_id", "left_semi")
-        changed.write.mode("overwrite").parquet(f"{run}/donor/batch_id={batch_id}")
-        now = _current(inv0, spark.read.parquet(f"{run}/inventory").filter(F.col("batch_id") <= batch_id), "inventory_id")
-        stock_levels(blood_stock(now)).filter("alert").withColumn("as_of", F.lit(horizon)) \
-            .write.mode("overwrite").parquet(f"{run}/alerts/batch_id={batch_id}")
-        fresh.unpersist()
+        # The first batch has no earlier days to keep.
+        since = changed if served is not None else None
+        days = credited.groupBy("blood_group_id", "donation_date").agg(F.sum("units_donated").alias("units_donated"))
+        credits = replay.daily_credits(days.where("units_donated != 0"), inventory)
+        waiting, taken = pending, None
+        if since is not None:
+            kept = served.where(F.col("served_on") < F.lit(since))
+            waiting = pending.join(kept.select("request_id"), "request_id", "left_anti")
+            taken = kept.select("blood_group_id", "inventory_id", "opened_on", "units_required")
+        new = replay.replay(waiting, replay.stock_before(inventory, credits, taken, since), credits, since)
+        new = new.join(pending.select("request_id", "blood_group_id", "units_required"), "request_id")
+        new.write.mode("overwrite").parquet(f"{run}/allocations/batch_id={batch_id}")
+        first = spark.createDataFrame([(since,)], "since date").select(F.coalesce("since", F.lit("0001-01-01").cast("date")).alias("since"))
+        first.coalesce(1).write.mode("overwrite").parquet(f"{run}/replayed/batch_id={batch_id}")
+
+        stock = balances(inventory, credits, allocations(spark, run, batch_id + 1))
+        last = credits.agg(F.max("day").alias("as_of"))
+        alerts = stock_levels(blood_stock(stock)).where("alert").crossJoin(F.broadcast(last))
+        stock.write.mode("overwrite").parquet(f"{run}/stock/batch_id={batch_id}")
+        alerts.write.mode("overwrite").parquet(f"{run}/alerts/batch_id={batch_id}")
 
     return write
 
 
+def balances(inventory: DataFrame, credits: DataFrame, served: DataFrame) -> DataFrame:
+    """All batches, opened ones included, after all credits and allocations."""
+    columns = ["blood_group_id", "inventory_id", "opened_on", "expiry_date", "units"]
+    given = served.withColumn("expiry_date", F.lit(None).cast("date")).withColumn("units", -F.col("units_required"))
+    return postings.moved_stock(inventory, credits.select(*columns).unionByName(given.select(*columns)))
+
+
 def stream_stock(spark: SparkSession, source: str, base: str, run_dir: str | None = None) -> dict[str, DataFrame]:
     """Run the stock stream over donation extracts arriving in ``source``.
 
-    Returns the allocations made, the current batch balances and the
-    alerts, each with the batch that produced it.
+    Returns the allocations that hold, the latest batch balances and the
+    alerts of every micro-batch.  The outcome is that of replaying all
+    donations at once, whatever their order and cuts.
     """
     run = run_dir or new_run_dir(spark, "stream-stock")
     run_until_caught_up(stream_table(spark, source, "donation"), _batch_writer(base, run), f"{run}/checkpoint")
-    inv0 = _widened(read_table(spark, base, "blood_inventory"))
-    deltas = _read_or_none(spark, f"{run}/inventory", 1 << 62)
-
-    def read(name):
-        return _read_or_none(spark, f"{run}/{name}", 1 << 62)
-
-    return {"allocations": read("allocations"), "inventory": _current(inv0, deltas, "inventory_id"),
-            "alerts": read("alerts"), "decisions": read("decisions")}
+    stock = spark.read.parquet(f"{run}/stock")
+    newest = stock.agg(F.max("batch_id")).first()[0]
+    return {
+        "allocations": allocations(spark, run),
+        "inventory": stock.where(F.col("batch_id") == newest).drop("batch_id"),
+        "alerts": spark.read.parquet(f"{run}/alerts"),
+    }

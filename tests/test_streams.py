@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from haemoflow.plans import jobs
-from haemoflow.streaming import admissions, audit_activity, lockouts
+from haemoflow.sources.publish import Store
+from haemoflow.streaming import admissions, audit_activity, lockouts, stock
 
 from .compare import duck, norm, rows_of_duck
 from haemoflow.operators.expected_sql import expected_sql
@@ -81,30 +82,15 @@ def test_lockout_stream_equals_batch_with_restart(spark, base):
     assert multiset(got.collect()) == multiset(want.collect())
 
 
-def test_stock_stream_conserves_units_across_batches(spark, base):
-    from decimal import Decimal
-
-    from haemoflow.streaming import stock
-
-    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    donations = pq.read_table(f"{base}/donation.parquet")
-    paths = split_into_files(donations, "donation", src, 2, shuffle=False)
-    feed(paths, 1)
-    stock.stream_stock(spark, src, base, run_dir=run)
-    feed(paths, 2)
-    out = stock.stream_stock(spark, src, base, run_dir=run)
-    opening = sum(Decimal(r["units_available"]) for r in pq.read_table(f"{base}/blood_inventory.parquet").to_pylist())
-    decisions = {r.donation_id: r.admitted for r in out["decisions"].collect()}
-    units = {}
-    for r in donations.to_pylist():
-        units[r["donation_id"]] = Decimal(r["units_donated"])
-    credited = sum(units[i] for i, ok in decisions.items() if ok)
-    alloc = out["allocations"].collect()
-    request_units = {r["request_id"]: Decimal(r["units_required"])
-                     for r in pq.read_table(f"{base}/blood_request.parquet").to_pylist()}
-    debited = sum(request_units[a.request_id] for a in alloc)
-    final = sum(r.units_available for r in out["inventory"].collect())
-    assert final == opening + credited - debited
-    assert len({a.request_id for a in alloc}) == len(alloc)
-    assert len(decisions) == len(units)
+@pytest.mark.parametrize("parts, shuffled", [(1, False), (3, False), (3, True)])
+def test_stock_stream_equals_the_replay_however_donations_arrive(spark, base, parts, shuffled):
+    src, run, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
+    paths = split_into_files(pq.read_table(f"{base}/donation.parquet"), "donation", src, parts, shuffle=shuffled)
+    for upto in sorted({1, max(1, parts - 1), parts}):
+        feed(paths, upto)
+        got = stock.stream_stock(spark, src, base, run_dir=run)
+    want = jobs.replay_supply(spark, base, out).where("served_on is not null")
+    columns = ["request_id", "served_on", "inventory_id"]
+    assert multiset(got["allocations"].select(*columns).collect()) == multiset(want.select(*columns).collect())
+    balances = Store(spark, out).table("blood_inventory").select("inventory_id", "units_available").collect()
+    assert multiset(got["inventory"].select("inventory_id", "units_available").collect()) == multiset(balances)
