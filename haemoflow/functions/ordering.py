@@ -83,3 +83,42 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "position"
     """
     head = df.orderBy(*order).limit(k)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def running_totals(
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column], value: str, total: str, position: str, whole: str
+) -> DataFrame:
+    """Running sums of ``value`` within each group, robust to a group holding much of the table.
+
+    Adds ``total`` (the sum up to and with the row), ``position`` (from 1) and
+    ``whole`` (the group's sum).  The table is range-partitioned by group and
+    order and each range is summed by itself.  A range goes on with at most
+    one group of the range before, so the sums carried over are no more than
+    the ranges.
+    """
+    spark = df.sparkSession
+    keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
+    tagged = df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys).sortWithinPartitions(*keys)
+    tagged = tagged.withColumn("_mid", F.monotonically_increasing_id()).withColumn("_pid", F.shiftrightunsigned("_mid", _ROW_BITS))
+    ensure_checkpoint_dir(spark)
+    tagged = tagged.checkpoint(eager=True)
+
+    parts = tagged.groupBy(*groups, "_pid").agg(F.sum(value).alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    by_range = Window.partitionBy(*groups).orderBy("_pid")
+    before = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], F.col("_pid").alias("_p"),
+        F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_carried"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_passed"),
+        F.sum("_sum").over(Window.partitionBy(*groups)).alias(whole), F.count("*").over(Window.partitionBy(*groups)).alias("_ranges"),
+    )
+    inner = Window.partitionBy("_pid", *groups).orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = tagged.withColumn("_own", F.sum(value).over(inner)).withColumn("_at", F.row_number().over(Window.partitionBy("_pid", *groups).orderBy("_mid")))
+    rows = rows.withColumn("_own_sum", F.sum(value).over(Window.partitionBy("_pid", *groups)))
+    same = [F.col("_pid") == F.col("_p")] + [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)]
+    rows = rows.join(F.broadcast(parts.where("_ranges > 1")), same, "left")
+    return rows.select(
+        *df.columns,
+        (F.coalesce("_carried", F.lit(0)) + F.col("_own")).alias(total),
+        (F.coalesce("_passed", F.lit(0)) + F.col("_at")).alias(position),
+        F.coalesce(whole, "_own_sum").alias(whole),
+    )

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haemoflow.operators import accounts, billing, listings, postings, quality, rankings, replay, reports, supply
+from haemoflow.operators import accounts, billing, ledger, listings, postings, quality, rankings, replay, reports, supply, trends
 from haemoflow.policy import DEFAULT_AS_OF, DEFAULT_AS_OF_TS, POLICY
 from haemoflow.session import new_run_dir
 from haemoflow.sources import load
@@ -452,6 +452,32 @@ def stock_ledger(spark: SparkSession, base: str) -> DataFrame:
     return supply.stock_ledger(t.blood_inventory, t.request_fulfillment)
 
 
+def batch_movements(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return ledger.batch_movements(t.blood_inventory, t.donation, t.donor, t.request_fulfillment)
+
+
+def trace_rejected_units(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return ledger.trace_rejected_units(t.donation, t.blood_inventory, t.request_fulfillment, t.blood_request)
+
+
+# ------------------------------------------------------------------ trends
+
+def group_demand_trend(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return trends.group_demand_trend(t.blood_request, t.request_fulfillment)
+
+
+def donor_return_rate(spark: SparkSession, base: str) -> DataFrame:
+    return trends.donor_return_rate(_t(spark, base).donation)
+
+
+def local_donor_appeal(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, base)
+    return trends.local_donor_appeal(t.blood_request, t.hospital, t.donor, as_of)
+
+
 # ------------------------------------------------------------------ billing
 
 def payment_orders(spark: SparkSession, base: str) -> DataFrame:
