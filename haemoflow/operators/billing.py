@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from haemoflow.functions.columns import trim_ws
 from haemoflow.policy import POLICY
+from haemoflow.sources.tables import once
 
 
 def payment_orders(invoice: DataFrame, asks: DataFrame | None = None) -> DataFrame:
@@ -97,6 +98,32 @@ def reconcile_payments(invoice: DataFrame, request_fulfillment: DataFrame, blood
     return {"invoice": inv, "blood_request": req, "refused": refused}
 
 
+def unapplied_payments(callbacks: DataFrame, invoice: DataFrame, key: str) -> DataFrame:
+    """Genuine payments that settled nothing, so that the money can be returned.
+
+    A payment belongs to the invoice of its earliest callback from that
+    invoice's own hospital.  Of an invoice's payments the earliest settles it;
+    the others are ``already_paid``.  Payments that no owner sent are ``not_owned``.
+    """
+    sent = once(callbacks, "callback_id", "hospital_id", "invoice_id", "order_ref", "payment_ref", "signature", "received_at")
+    bills = invoice.select("invoice_id", F.col("hospital_id").alias("_owner"), "amount")
+    calls = verify_callbacks(sent, key).where("verified").join(bills, "invoice_id", "left")
+    at = F.struct("received_at", "callback_id")
+    owned = F.coalesce(F.col("hospital_id") == F.col("_owner"), F.lit(False))
+    calls = calls.select("payment_ref", at.alias("at"), owned.alias("owned"), F.struct("callback_id", "hospital_id", "invoice_id", "amount").alias("call"))
+    paid = calls.groupBy("payment_ref").agg(
+        F.max("owned").alias("owned"), F.min(F.when(F.col("owned"), F.col("at"))).alias("owned_at"),
+        F.min_by("call", F.when(F.col("owned"), F.col("at"))).alias("own_call"), F.min_by("call", "at").alias("any_call"),
+    )
+    paid = paid.select("payment_ref", "owned", "owned_at", F.when(F.col("owned"), F.col("own_call")).otherwise(F.col("any_call")).alias("call"))
+    settled = paid.where("owned").groupBy(F.col("call.invoice_id").alias("_invoice")).agg(F.min_by("payment_ref", "owned_at").alias("_by"))
+    rows = paid.join(settled, F.col("owned") & (F.col("call.invoice_id") == F.col("_invoice")), "left")
+    rows = rows.where(~F.col("owned") | (F.col("_by") != F.col("payment_ref")))
+    return rows.select(
+        "payment_ref", F.when(F.col("owned"), "already_paid").otherwise("not_owned").alias("reason"), "call.*", F.col("_by").alias("settled_by")
+    )
+
+
 def billing_reconciliation(invoice: DataFrame, request_fulfillment: DataFrame, blood_request: DataFrame,
                            unit_price: str = POLICY.unit_price) -> DataFrame:
     """Billing records that break the rules: missing invoices, unknown fulfilments,

@@ -1,5 +1,5 @@
 """Table maintenance as set operations: appends with new ids, keyed
-updates, signups, guarded deletes and the SQL views.
+updates, signups and guarded deletes.
 
 Each takes a table of changes (with a ``seq`` column giving command order)
 and returns the new rows or table together with the refused changes and
@@ -13,32 +13,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haemoflow.functions.columns import ci_ai
+from haemoflow.functions.columns import ci_ai, is_blank
 from haemoflow.functions.ordering import global_position
-from haemoflow.operators.listings import donor_history
 from haemoflow.operators.quality import deletable_records
-from haemoflow.operators.rankings import pending_queue
-from haemoflow.operators.reports import blood_stock
 from haemoflow.session import ensure_checkpoint_dir
 from haemoflow.sources.schemas import KEYS, schema
 
 
-# ------------------------------------------------------------------ views
-
-def register_views(tables: dict[str, DataFrame]) -> list[str]:
-    """Expose the tables and the four standing views to SQL; returns the view names."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    donations = tables["donation"].dropDuplicates(["donation_id"])
-    blood_stock(tables["blood_inventory"]).createOrReplaceTempView("vw_blood_stock")
-    donor_history(tables["donor"], donations).createOrReplaceTempView("vw_donor_history")
-    pending_queue(tables["blood_request"], tables["hospital"]).createOrReplaceTempView("vw_pending_requests")
-    c = tables["donation_camp"]
-    active = c.filter(F.col("status").isin("Upcoming", "Ongoing"))
-    active.createOrReplaceTempView("vw_active_camps")
-    return list(tables) + ["vw_blood_stock", "vw_donor_history", "vw_pending_requests", "vw_active_camps"]
-
-
 # ------------------------------------------------------------------ appends
 
 # Per table: unique columns (compared ignoring case and accents), required
@@ -305,15 +286,54 @@ def delete_rows(tables: dict[str, DataFrame], name: str, keys: DataFrame) -> dic
     gone = asked.filter("deletable").select(key)
     out = {name: tables[name].join(gone, key, "left_anti"), "refused": refused}
     if name == "hospital":
-        camps = tables["donation_camp"]
-        g = gone.withColumn("_gone", F.lit(True))
-        out["donation_camp"] = camps.join(g, "hospital_id", "left").select(*[
-            F.when(F.col("_gone"), F.lit(None)).otherwise(F.col(c)).cast(camps.schema[c].dataType).alias(c)
-            if c == "hospital_id" else F.col(c) for c in camps.columns
-        ])
+        out["donation_camp"] = unlinked_camps(tables["donation_camp"], gone)
     return out
 
 
+def unlinked_camps(camps: DataFrame, gone: DataFrame) -> DataFrame:
+    """All camps; those of the hospitals in ``gone`` have no partner hospital any more."""
+    rows = camps.join(gone.select("hospital_id").withColumn("_gone", F.lit(True)), "hospital_id", "left")
+    return rows.withColumn("hospital_id", F.when(F.col("_gone").isNull(), F.col("hospital_id"))).select(*camps.columns)
+
+
+def purge_records(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Delete every donor and hospital that no record holds back, and unlink deleted hospitals from their camps.
+
+    Returns the new ``donor``, ``hospital`` and ``donation_camp`` tables and
+    ``refused``: record_type, record_id and the reason to keep it.
+    """
+    decided = deletable_records(tables["donor"], tables["donation"], tables["appointment"], tables["hospital"],
+                                tables["blood_request"], tables["invoice"])
+    gone = lambda kind: decided.where((F.col("record_type") == kind) & F.col("deletable")).select(F.col("record_id").alias(f"{kind}_id"))
+    return {
+        "donor": tables["donor"].join(gone("donor"), "donor_id", "left_anti"),
+        "hospital": tables["hospital"].join(gone("hospital"), "hospital_id", "left_anti"),
+        "donation_camp": unlinked_camps(tables["donation_camp"], gone("hospital")),
+        "refused": decided.where(~F.col("deletable")).drop("deletable"),
+    }
+
+
+def purge_counts(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Per table: rows_before, deleted, unlinked (camps that lost their hospital) and rows_after."""
+    def counts(tables: dict[str, DataFrame], suffix: str) -> DataFrame:
+        linked = lambda name: F.count("hospital_id") if name == "donation_camp" else F.lit(0).cast("long")
+        parts = [tables[n].agg(F.count(F.lit(1)).alias(f"rows_{suffix}"), linked(n).alias(f"_linked_{suffix}")).select(F.lit(n).alias("table_name"), "*")
+                 for n in ("donor", "hospital", "donation_camp")]
+        return reduce(DataFrame.unionByName, parts)
+
+    rows = counts(before, "before").join(counts(after, "after"), "table_name")
+    return rows.select("table_name", "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("deleted"),
+                       (F.col("_linked_before") - F.col("_linked_after")).alias("unlinked"), "rows_after")
+
+
+def lapsed_requests(blood_request: DataFrame, hospital: DataFrame, as_of) -> DataFrame:
+    """Pending requests whose due date has passed, with the address to tell: NULL where the hospital has none."""
+    late = F.datediff(F.lit(as_of), "required_by_date")
+    lapsed = blood_request.where((F.col("status") == "Pending") & (late > 0))
+    told = hospital.select("hospital_id", F.when(~is_blank("email"), F.col("email")).alias("recipient"))
+    return lapsed.join(told, "hospital_id", "left").select("request_id", "hospital_id", "units_required", late.alias("days_overdue"), "recipient")
+
+
 # ------------------------------------------------------------------ request decisions
 
 def reject_requests(blood_request: DataFrame, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:

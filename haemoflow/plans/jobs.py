@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haemoflow.operators import accounts, billing, ledger, listings, postings, quality, rankings, replay, reports, supply, trends
+from haemoflow.operators import accounts, billing, ledger, listings, maintenance, postings, quality, rankings, replay, reports, supply, trends
 from haemoflow.policy import DEFAULT_AS_OF, DEFAULT_AS_OF_TS, POLICY
 from haemoflow.session import new_run_dir
-from haemoflow.sources import load
+from haemoflow.sources import backup, load, views
 from haemoflow.sources.publish import Run, Store
 from haemoflow.sources.schemas import TABLES
 from haemoflow.sources.tables import Tables, once
@@ -362,6 +362,25 @@ def deletable_records(spark: SparkSession, base: str) -> DataFrame:
     return quality.deletable_records(t.donor, t.donation, t.appointment, t.hospital, t.blood_request, t.invoice)
 
 
+def purge_records(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Publishes ``donor``, ``hospital`` and ``donation_camp`` without the deleted records, and the ``refused`` ones with their reason."""
+    before = _all(spark, base)
+    with _store(spark, out, "purge").publish("purge") as run:
+        after = run.replace(**maintenance.purge_records(before))
+    return maintenance.purge_counts(before, after)
+
+
+def reject_lapsed_requests(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Publishes ``blood_request`` with lapsed requests rejected, and appends a notice to ``outbox`` for each that has a recipient."""
+    t = _t(spark, base)
+    with _store(spark, out, "lapsed-requests").publish(f"lapsed-{as_of}") as run:
+        lapsed = run.replace(lapsed=maintenance.lapsed_requests(t.blood_request, t.hospital, as_of))["lapsed"]
+        run.replace(blood_request=postings.with_status(t.blood_request, lapsed, "Rejected"))
+        rejected = postings.with_status(t.blood_request, lapsed, "Rejected").join(lapsed.select("request_id"), "request_id", "left_semi")
+        run.append(outbox=listings.notification_outbox(rejected, t.hospital).where("action = 'Rejected'"))
+    return lapsed
+
+
 # ------------------------------------------------------------------ supply
 
 def _admission(run: Run, t: Tables) -> DataFrame:
@@ -489,8 +508,18 @@ def billing_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return billing.billing_reconciliation(t.invoice, t.request_fulfillment, t.blood_request)
 
 
+def unapplied_payments(spark: SparkSession, base: str, key: str = "demo-callback-key") -> DataFrame:
+    """``key`` is the payment service's secret; the default is that of the sample data."""
+    t = _t(spark, base)
+    return billing.unapplied_payments(t.payment_callback, t.invoice, key)
+
+
 # ------------------------------------------------------------------ accounts
 
+def unauthorised_admin_actions(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.unauthorised_admin_actions(_t(spark, base).audit_log)
+
+
 def lockout_timeline(spark: SparkSession, base: str, threshold: int = POLICY.lockout_threshold) -> DataFrame:
     return accounts.lockout_timeline(_t(spark, base).audit_log, threshold)
 
@@ -523,6 +552,20 @@ def export_snapshot(spark: SparkSession, base: str, out: str | None = None) -> D
     return load.export_snapshot(spark, base, out or new_run_dir(spark, "snapshot"))
 
 
+def register_views(spark: SparkSession, base: str) -> DataFrame:
+    """Creates the standing SQL views in the session."""
+    _t(spark, base)
+    return views.register_views(spark, base)
+
+
+def restore_backup(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes every table as CSV below ``out`` and publishes the tables restored from there."""
+    _t(spark, base)
+    out = out or new_run_dir(spark, "backup")
+    with _store(spark, out, "backup").publish("restore") as run:
+        return backup.restore_backup(spark, base, f"{run.folder}-csv", run)
+
+
 # ------------------------------------------------------------------ streams
 
 def stream_admissions(spark: SparkSession, base: str) -> DataFrame:

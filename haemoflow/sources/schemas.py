@@ -72,13 +72,22 @@ DDL = {
 
 TABLES = tuple(DDL)
 
+# Events that other systems send, with their own keys.
+FEEDS = {
+    "payment_callback": (
+        "callback_id bigint, hospital_id bigint, invoice_id bigint, order_ref string, payment_ref string, "
+        "signature string, received_at timestamp"
+    ),
+    "code_event": "event_id bigint, code_key string, kind string, code string, created_at timestamp",
+}
+
 # Key column of each table (its first column).
 KEYS = {name: ddl.split(" ", 1)[0] for name, ddl in DDL.items()}
 
 # Tables whose extracts may repeat a whole row; all other keys are unique.
-REPEATING = ("donation", "audit_log")
+REPEATING = ("donation", "audit_log", *FEEDS)
 
 
 def schema(name: str) -> StructType:
-    """The StructType of one table."""
-    return StructType.fromDDL(DDL[name])
+    """The StructType of one table or feed."""
+    return StructType.fromDDL((DDL | FEEDS)[name])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haemoflow.sources.schemas import DDL, KEYS, schema
+from haemoflow.sources.schemas import DDL, FEEDS, KEYS, schema
 
 
 def table_path(base: str, name: str) -> str:
@@ -17,7 +17,7 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
     ``base`` is a folder holding ``<name>.parquet`` (a file or a folder of
     part files).  Filters and projections applied later reach the scan.
     """
-    if name not in DDL:
+    if name not in DDL and name not in FEEDS:
         raise KeyError(f"unknown table {name!r}")
     reader = spark.read.schema(schema(name))
     if fmt == "parquet":
@@ -41,7 +41,7 @@ class Tables:
         self._frames: dict[str, DataFrame] = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in DDL:
+        if name.startswith("_") or name not in DDL | FEEDS:
             raise AttributeError(name)
         if name not in self._frames:
             self._frames[name] = read_table(self.spark, self.base, name)

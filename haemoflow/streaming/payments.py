@@ -2,9 +2,10 @@
 
 Callbacks arrive as Parquet files anywhere below one folder kept for them, in
 any order and however late.  Each micro-batch's decisions -- accepted, or
-refused with a reason -- are written to the batch's own folder, and repeats of
-one callback (same event_id) count once when the decisions are applied.  The settled invoices and requests are
-the base tables with the latest accepted callback per invoice applied.
+refused with a reason -- are written to the batch's own folder with the invoices
+and requests that they settle.  Repeats of one callback (same event_id) count
+once, and an accepted one always counts.  The settled tables are the base tables
+with the latest accepted callback per invoice applied.
 """
 
 from __future__ import annotations
@@ -28,17 +29,29 @@ def callback_stream(spark: SparkSession, folder: str) -> DataFrame:
             .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(folder))
 
 
-def _decider(invoice: DataFrame, key: str, sink: str):
-    owners = invoice.select("invoice_id", F.col("hospital_id").alias("_owner"))
+def counted_once(decisions: DataFrame) -> DataFrame:
+    """One decision for each event_id: the first accepted one if there is any, so that a forged repeat hides no real callback."""
+    row = F.struct(*decisions.columns)
+    first = F.struct(F.col("reason").isNotNull(), "ts", F.xxhash64(*decisions.columns))
+    return decisions.groupBy("event_id").agg(F.min_by(row, first).alias("_row")).select("_row.*")
+
+
+def _decider(invoice: DataFrame, request_fulfillment: DataFrame, key: str, run: str):
+    bills = invoice.select("invoice_id", "fulfillment_id", F.col("hospital_id").alias("_owner"))
+    requests = request_fulfillment.select("fulfillment_id", "request_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        v = verify_callbacks(batch, key).join(owners, "invoice_id", "left")
+        v = verify_callbacks(batch, key).join(bills, "invoice_id", "left")
         reason = (F.when(~F.col("verified"), "bad_signature")
                   .when(F.col("_owner").isNull(), "unknown_invoice")
                   .when(~F.col("hospital_id").eqNullSafe(F.col("_owner")), "not_owner"))
-        v.select("event_id", "ts", "invoice_id", "hospital_id", "payment_ref", reason.alias("reason")) \
-            .dropDuplicates(["event_id"]) \
-            .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        decided = v.select("event_id", "ts", "invoice_id", "hospital_id", "payment_ref", reason.alias("reason"))
+        counted_once(decided).write.mode("overwrite").parquet(f"{run}/decisions/batch_id={batch_id}")
+        # What this arrival settles: at most one row for each of its invoices.
+        ok = batch.sparkSession.read.parquet(f"{run}/decisions/batch_id={batch_id}").where("reason is null")
+        paid = ok.groupBy("invoice_id").agg(F.max_by("payment_ref", F.struct("ts", "event_id")).alias("payment_reference"), F.max("ts").alias("ts"))
+        paid.join(bills.drop("_owner"), "invoice_id").join(requests, "fulfillment_id", "left").write.mode("overwrite").parquet(
+            f"{run}/settled/batch_id={batch_id}")
 
     return write
 
@@ -61,10 +74,13 @@ def settle(invoice: DataFrame, request_fulfillment: DataFrame, blood_request: Da
 
 
 def stream_payments(spark: SparkSession, source: str, base: str, key: str, run_dir: str | None = None) -> dict[str, DataFrame]:
-    """Settle callbacks arriving in ``source`` against the tables in ``base``."""
+    """Settle callbacks arriving in ``source`` against the tables in ``base``.
+
+    While it runs, ``settled`` in the run's folder gets a row for each invoice that an arrival pays.
+    """
     run = run_dir or new_run_dir(spark, "stream-payments")
     invoice = read_table(spark, base, "invoice")
-    run_until_caught_up(callback_stream(spark, source), _decider(invoice, key, f"{run}/decisions"), f"{run}/checkpoint")
-    decisions = spark.read.parquet(f"{run}/decisions").dropDuplicates(["event_id"])
-    return settle(invoice, read_table(spark, base, "request_fulfillment"), read_table(spark, base, "blood_request"),
-                  decisions)
+    fulfilled = read_table(spark, base, "request_fulfillment")
+    run_until_caught_up(callback_stream(spark, source), _decider(invoice, fulfilled, key, run), f"{run}/checkpoint")
+    decisions = counted_once(spark.read.parquet(f"{run}/decisions").drop("batch_id"))
+    return settle(invoice, fulfilled, read_table(spark, base, "blood_request"), decisions)

@@ -8,13 +8,13 @@ import math
 
 import duckdb
 
-from haemoflow.sources.schemas import TABLES
+from haemoflow.sources.schemas import FEEDS, TABLES
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in (*TABLES, *FEEDS):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     return con
 

@@ -1,8 +1,12 @@
 """Streams equal their batch jobs across file cuts, disorder and a restart."""
 
+import datetime as dt
+import hashlib
+import hmac
 import os
 import random
 import tempfile
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,7 +14,8 @@ import pytest
 
 from haemoflow.plans import jobs
 from haemoflow.sources.publish import Store
-from haemoflow.streaming import admissions, audit_activity, lockouts, stock
+from haemoflow.sources.schemas import schema
+from haemoflow.streaming import admissions, audit_activity, lockouts, payments, stock
 
 from .compare import duck, norm, rows_of_duck
 from haemoflow.operators.expected_sql import expected_sql
@@ -94,3 +99,26 @@ def test_stock_stream_equals_the_replay_however_donations_arrive(spark, base, pa
     assert multiset(got["allocations"].select(*columns).collect()) == multiset(want.select(*columns).collect())
     balances = Store(spark, out).table("blood_inventory").select("inventory_id", "units_available").collect()
     assert multiset(got["inventory"].select("inventory_id", "units_available").collect()) == multiset(balances)
+
+
+@pytest.mark.parametrize("arrivals", [[["bad", "good"]], [["good", "bad"]], [["bad"], ["good"]], [["good"], ["bad"]]])
+def test_a_forged_callback_hides_no_real_one(spark, arrivals):
+    key = "a key made up for the test"
+    base, src, run = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
+    tables = {
+        "invoice": [(i, 7, 10 + i, 100, "Pending", None, None) for i in (1, 2)],
+        "request_fulfillment": [(10 + i, 20 + i, 1, 1, None, None, None, 1) for i in (1, 2)],
+        "blood_request": [(20 + i, 7, 1, None, None, None, 1, None, "Approved", None, None, None, None) for i in (1, 2)],
+    }
+    for name, values in tables.items():
+        spark.createDataFrame([tuple(Decimal(v) if "decimal" in f.dataType.simpleString() and v else v for v, f in zip(r, schema(name))) for r in values],
+                              schema(name)).write.parquet(f"{base}/{name}.parquet")
+    signature = {"good": hmac.new(key.encode(), b"order|payment", hashlib.sha256).hexdigest(), "bad": "0" * 64}
+    for n, kinds in enumerate(arrivals):
+        at = dt.datetime(2026, 1, 1)
+        rows = [(5, at, 1, 7, "order", "payment", signature[kind]) for kind in kinds]
+        spark.createDataFrame(rows, payments.CALLBACK_SCHEMA).coalesce(1).write.parquet(f"{src}/arrival-{n}")
+        out = payments.stream_payments(spark, src, base, key, run_dir=run)
+    assert {r.invoice_id: (r.status, r.payment_reference) for r in out["invoice"].collect()} == {1: ("Paid", "payment"), 2: ("Pending", None)}
+    assert {r.request_id: r.status for r in out["blood_request"].collect()} == {21: "Fulfilled", 22: "Approved"}
+    assert [(r.invoice_id, r.request_id) for r in spark.read.parquet(f"{run}/settled").collect()] == [(1, 21)]
