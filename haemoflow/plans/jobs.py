@@ -21,7 +21,7 @@ from haemoflow.sources import backup, load, views
 from haemoflow.sources.publish import Run, Store
 from haemoflow.sources.schemas import TABLES
 from haemoflow.sources.tables import Tables, once
-from haemoflow.streaming import admissions, audit_activity, lockouts, stock
+from haemoflow.streaming import admissions, audit_activity, lockouts, stock, windows
 
 
 def _t(spark: SparkSession, base: str) -> Tables:
@@ -584,6 +584,16 @@ def stream_audit_activity(spark: SparkSession, base: str) -> DataFrame:
     return audit_activity.stream_audit_activity(spark, base)
 
 
+def stream_rate_limits(spark: SparkSession, base: str) -> DataFrame:
+    _t(spark, base)
+    return windows.stream_rate_limits(spark, base)
+
+
+def stream_challenges(spark: SparkSession, base: str) -> DataFrame:
+    _t(spark, base)
+    return windows.stream_challenges(spark, base)
+
+
 def stream_stock(spark: SparkSession, base: str) -> DataFrame:
     """Runs the stock stream over the donation extracts in ``base``; returns the requests served, with day and batch."""
     _t(spark, base)

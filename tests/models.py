@@ -150,3 +150,29 @@ def replay(donations, donors, requests, batches):
                 stock[key][2] -= r["units_required"]
                 served[r["request_id"]] = (day, key[:2] if isinstance(key, tuple) else key)
     return served, {k: b[2] for k, b in stock.items()}
+
+
+def codes(events):
+    """events: distinct dicts of one-time codes. Returns {event_id: outcome}."""
+    minute = dt.timedelta(minutes=1)
+    state, out = {}, {}
+    for e in sorted(events, key=lambda e: (e["created_at"], e["event_id"])):
+        key, at, s = e["code_key"], e["created_at"], state.get(e["code_key"])
+        if e["kind"] == "issue":
+            running = s is not None and at - s["opened"] < 15 * minute
+            if running and s["count"] >= 200:
+                out[e["event_id"]] = "refused"
+                continue
+            state[key] = {"opened": s["opened"] if running else at, "count": s["count"] + 1 if running else 1,
+                          "code": e["code"], "misses": 0, "expires": at + 5 * minute}
+            out[e["event_id"]] = "issued"
+        elif e["kind"] == "verify":
+            if s is None:
+                out[e["event_id"]] = "not_found"
+            elif at <= s["expires"] and s["misses"] < 5 and e["code"].strip().rjust(6, "0") != s["code"]:
+                s["misses"] += 1
+                out[e["event_id"]] = "miss"
+            else:
+                out[e["event_id"]] = "expired" if at > s["expires"] else "exhausted" if s["misses"] >= 5 else "success"
+                del state[key]
+    return out
