@@ -35,15 +35,17 @@ def components(links: DataFrame) -> DataFrame:
         edges = small.union(least.select("u", "m")).distinct()
 
 
-def block_pairs(rows: DataFrame, group: str, key: str, most: int) -> DataFrame:
+def block_pairs(rows: DataFrame, group: str, key: str, most: int, members: DataFrame | None = None) -> DataFrame:
     """Copy the rows of each group to the block pairs in which they are compared with all others of the group.
 
     A group of n rows is cut into about n / ``most`` blocks by a hash of
     ``key``; the pair of blocks (``_lo``, ``_hi``) gets the rows of both, told
     apart by ``_block``.  So no task holds more than two blocks of a group, and
     each pair of rows meets once.  Rows arrive sorted by group and block pair.
+    ``members`` has the same groups as ``rows`` where those are dear to make,
+    since groups are counted first.
     """
-    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = (rows if members is None else members).groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     blocks = F.ceil(F.col("_n") / most)
     sizes = sizes.where("_n > 1").select(group, blocks.alias("_blocks")).repartition("_blocks", group)
     dealt = rows.join(sizes, group).withColumn("_block", F.pmod(F.xxhash64(F.lit(11), F.col(key)), F.col("_blocks")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from haemoflow.llm.groups import block_pairs, components, roots
 from haemoflow.llm.hashing import mix, placed
-from haemoflow.llm.support import chunks, flat_bytes, lean_batches, stored, whole_groups
+from haemoflow.llm.support import chunks, flat_bytes, lean_batches, packed, stored, unpacked, whole_groups
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -142,7 +142,9 @@ def similar_documents(
 
     picked = classes.join(together.withColumnRenamed("node", "c"), "c").select("component", "c", "rep", "n", "h1", "h2")
     picked = stored(picked, "candidates")
-    found = stored(_verify(_shingle_sets(docs, picked, key, text, words), threshold, block), "links")
+    texts = docs.select(F.col(key).cast("long").alias("rep"), F.col(text).alias("text"))
+    rows = packed(texts, "text").join(picked, "rep").select("component", "c", "n", "h1", "text")
+    found = stored(_verify(block_pairs(rows, "component", "c", block, picked), threshold, words), "links")
 
     joined = components(found.select(F.col("c").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("c").agg(F.sum("links").alias("links"))
@@ -158,36 +160,24 @@ def similar_documents(
     )
 
 
-def _shingle_sets(docs: DataFrame, picked: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """The shingle sets of the candidates, made again from their texts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
-            sets = shingles(batch.column("text"), words)
-            h1 = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
-            # Of rows that repeat a key with another text, the one whose set was picked.
-            same = pa.array(h1 == batch.column("h1").to_numpy())
-            columns = [batch.column(c) for c in ("component", "c", "n")]
-            out = pa.RecordBatch.from_arrays([*columns, pa.array([s.tobytes() for s in sets], pa.binary())], names=["component", "c", "n", "prints"])
-            yield out.filter(same)
-
-    texts = docs.select(F.col(key).cast("long").alias("rep"), F.col(text).alias("text"))
-    rows = texts.join(picked, "rep").select("component", "c", "n", "h1", "text")
-    return rows.mapInArrow(run, "component long, c long, n long, prints binary")
-
-
-def _verify(sets: DataFrame, threshold: float, most: int) -> DataFrame:
+def _verify(blocks: DataFrame, threshold: float, words: int) -> DataFrame:
     """Compare the shingle sets of all pairs of each group of candidates, block by block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in whole_groups(batches, ["component", "_lo", "_hi"]):
-            _, once = np.unique(t.column("c").to_numpy(), return_index=True)  # a repeated row made its set again
-            t = t.take(pa.array(once))
+            sets = [s for part in t.to_batches() for some in chunks(iter([part]), "text") for s in shingles(unpacked(some.column("text")), words)]
+            # Of rows that repeat a key with another text, the one whose set was picked.
+            picked = t.column("h1").to_numpy()
+            same = np.array([int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets]) == picked
+            _, once = np.unique(np.where(same, t.column("c").to_numpy(), -1), return_index=True)
+            once = once[same[once]]
+            t, sets = t.take(pa.array(once)), [sets[i] for i in once]
+            if len(sets) < 2:
+                continue
             c, n, side = (t.column(x).to_numpy() for x in ("c", "n", "_block"))
-            prints, ends = flat_bytes(t.column("prints").combine_chunks())
-            _, number = np.unique(prints.view(np.uint64), return_inverse=True)
-            ends = ends // 8
-            size = np.diff(ends)
+            _, number = np.unique(np.concatenate(sets), return_inverse=True)
+            size = np.array([len(s) for s in sets])
+            ends = np.r_[0, np.cumsum(size)]
             across = t.column("_lo")[0] != t.column("_hi")[0]
             mark = np.zeros(int(number.max()) + 1, np.int32)
             links, a, b = np.zeros(len(c), np.int64), [], []
@@ -208,4 +198,4 @@ def _verify(sets: DataFrame, threshold: float, most: int) -> DataFrame:
             root = roots(len(c), np.concatenate(a), np.concatenate(b))
             yield pa.RecordBatch.from_arrays([pa.array(c), pa.array(c[root]), pa.array(links)], names=["c", "root", "links"])
 
-    return block_pairs(sets, "component", "c", most).mapInArrow(run, "c long, root long, links long")
+    return blocks.mapInArrow(run, "c long, root long, links long")

@@ -94,3 +94,25 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+
+
+def packed(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a text column by its compressed bytes, for texts that are moved between tasks; null counts as empty."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        zstd = pa.Codec("zstd", 3)
+        for batch in chunks(batches, column):
+            data, ends = flat_bytes(batch.column(column))
+            sizes = np.diff(ends).astype("<u4")
+            parts = [n.tobytes() + zstd.compress(data[a:b].tobytes(), asbytes=True) for n, a, b in zip(sizes, ends, ends[1:])]
+            columns = [pa.array(parts, pa.binary()) if c == column else batch.column(c) for c in batch.schema.names]
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+
+    schema = ", ".join(f"`{f.name}` {'binary' if f.name == column else f.dataType.simpleString()}" for f in rows.schema.fields)
+    return rows.mapInArrow(run, schema)
+
+
+def unpacked(values: pa.Array) -> pa.Array:
+    """The texts of a column that ``packed`` made, as bytes."""
+    zstd = pa.Codec("zstd")
+    return pa.array([zstd.decompress(v[4:], int.from_bytes(v[:4], "little"), asbytes=True) for v in values.to_pylist()], pa.binary())
