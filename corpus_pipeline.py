@@ -21,13 +21,21 @@ from haemoflow.llm.support import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a quality score of 0.5 or more, by a model learnt from the labels."""
+    """Documents with a quality score of 0.5 or more, by a model learnt from the labels.
+
+    A null text counts as an empty one; repeated rows are judged alike; all
+    columns pass through.
+    """
     model = quality.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return quality.score(docs, model, name="_score").where("_score >= 0.5").drop("_score")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of similar documents; those without an id stay."""
+    """The document with the smallest id of each class of similar documents; those without an id stay.
+
+    Rows with one id are one document, of which one row stays.  Null and blank
+    texts are similar to nothing.
+    """
     classes = jaccard_join.similar_documents(docs.select("doc_id", "text"))
     first = classes.where("doc_id = class_id").select("doc_id").distinct()
     kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -35,14 +43,20 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that occur earlier; one that has nothing else is dropped."""
+    """Documents without the passages that occur earlier; one that has nothing else is dropped.
+
+    Null and empty texts stay.  ``n_chars`` follows the new text.
+    """
     cut = suffix_dedup.remove_repeats(docs, whole_characters=True)
     left = cut.withColumn("text", F.col("kept").cast("string")).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents with their token ids, and the place of each in a training sequence."""
+    """The pieces of all documents with their token ids, and the place of each in a training sequence.
+
+    A null or empty text is a piece with the separator alone; repeated rows are packed each.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack(packing.cut_documents(docs, tokenizer))
 
