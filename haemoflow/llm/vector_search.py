@@ -175,7 +175,7 @@ def nearest(
                 ends = np.cumsum(copies)
                 q, qx = get("queries").field("q").to_numpy(), matrix(get("queries").field("x"))
                 for at in range(0, len(q), 256):
-                    yield _answers(graph, x, norm, ids, ends - copies, copies, q[at : at + 256], qx[at : at + 256], k, width)
+                    yield _answers(graph, x, ids, ends - copies, copies, q[at : at + 256], qx[at : at + 256], k, width)
 
     hits = graphs.join(blocks, ["size", "shard"]).mapInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -196,11 +196,13 @@ def _parts(values: pa.Array, counts: pa.Array) -> list[np.ndarray]:
 
 def _answers(graph: Graph, x, norm, ids, first, copies, q, qx, k: int, width: int) -> pa.RecordBatch:
     """Of one shard: for each query the k best rows other than its own."""
-    near, _ = graph.search(qx / np.linalg.norm(qx, axis=1, keepdims=True), width)
-    of, at = np.nonzero(near >= 0)
+    near, rough = graph.search(qx / np.linalg.norm(qx, axis=1, keepdims=True), width)
+    last = rough[:, min(k, rough.shape[1] - 1), None]  # the query's own node may be among the first k + 1
+    of, at = np.nonzero((near >= 0) & (rough >= last - 1e-9))
     node = near[of, at]
-    exact = np.einsum("ij,ij->i", x[node], qx[of]) / (norm[node] * np.linalg.norm(qx, axis=1)[of])
-    exact = np.round(exact, 12)  # one direction scores the same at every length
+    # More digits than the result keeps, so that one direction scores the same at every length.
+    u, v = x[node].astype(np.longdouble), qx[of].astype(np.longdouble)
+    exact = ((u * v).sum(1) / np.sqrt((u * u).sum(1) * (v * v).sum(1))).astype(np.float64)
     size = copies[node]
     pick = np.repeat(first[node] - (np.cumsum(size) - size), size) + np.arange(size.sum())
     of, vec, exact = np.repeat(of, size), ids[pick], np.repeat(exact, size)
