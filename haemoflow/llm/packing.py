@@ -128,8 +128,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, open_bins: int = 1024) -> Data
     used = placed.groupBy("_bin").agg(F.sum("length").alias("_used"))
     # Bins with room: at most open_bins for each task, and the few that closed early.
     loose = used.where(F.col("_used") <= capacity * 7 // 8)
-    # Adaptive execution gathers these few rows into tasks of a useful size.
-    moved = _pack(loose.repartition("_bin"), "_used", capacity, open_bins, "_to", "_shift")
+    # Adaptive execution gathers these few rows into tasks of a useful size.  Their order is fixed, so a task that runs again repeats its bins.
+    moved = _pack(loose.repartition("_bin").sortWithinPartitions("_bin"), "_used", capacity, open_bins, "_to", "_shift")
     moved = moved.select("_bin", F.bitwise_not("_to").alias("_to"), "_shift")  # ids below 0 are free
     return (
         placed.join(moved, "_bin", "left")
