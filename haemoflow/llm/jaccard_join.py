@@ -1,9 +1,11 @@
-"""Similar documents by their word shingles: MinHash banding with exact verification.
+"""Similar documents by their word shingles: a MinHash forest with exact verification.
 
-Each document has a number of short MinHash signatures.  Their length is the
-longest at which a pair at the threshold shares one of them with the target
-probability.  Documents that share a signature fall together, and their shingle
-sets are compared.
+Each document enters a number of tries under a MinHash signature of its own
+for each.  Within a trie, rows are sorted by signature; matches on the longest
+prefixes are tried first, and the prefix is shortened until a pair at the
+threshold shares one with the target probability.  Rows that meet compare their
+whole signatures, and only groups held together by similar signatures compare
+their shingle sets.
 """
 
 from __future__ import annotations
@@ -17,11 +19,13 @@ from pyspark.sql import functions as F
 
 from haemoflow.llm.groups import block_pairs, components, roots
 from haemoflow.llm.hashing import mix, placed
-from haemoflow.llm.support import chunks, flat_bytes, lean_batches, packed, stored, unpacked, whole_groups
+from haemoflow.llm.support import batches_of_groups, chunks, flat_bytes, lean_batches, packed, stored, unpacked, whole_groups
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+DEEPER = 2  # values of a trie's signature beyond the shortest prefix that is matched
+MARK_WORDS = 1 << 18  # 64-bit words in the bit set that picks candidate texts: bounds what is broadcast
 
 
 def word_prints(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,9 +85,11 @@ def signature(prints: np.ndarray, hashes: tuple[np.ndarray, np.ndarray]) -> np.n
 
 
 def sign(docs: DataFrame, trees: int, length: int, key: str, text: str, words: int, seed: int) -> DataFrame:
-    """Of each text: ``id``, the print ``h1``, ``h2`` of its shingle set, and its prefix in each trie."""
+    """Of each text: ``id``, the print ``h1``, ``h2`` of its shingle set, its node in each trie at depth ``length``,
+    and ``sketch``: a byte of every value of its signatures, trie by trie."""
     rng = np.random.default_rng(seed)
-    hashes = tuple(rng.integers(0, 2**32, trees * length, np.uint32) | np.uint32(odd) for odd in (0, 1))
+    deep = length + DEEPER
+    hashes = tuple(rng.integers(0, 2**32, trees * deep, np.uint32) | np.uint32(odd) for odd in (0, 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
@@ -92,18 +98,88 @@ def sign(docs: DataFrame, trees: int, length: int, key: str, text: str, words: i
             keep = [i for i, s in enumerate(sets) if len(s)]
             h1 = np.array([sets[i].sum(dtype=np.uint64) for i in keep], np.uint64)
             h2 = np.array([mix(sets[i] ^ _STEP).sum(dtype=np.uint64) for i in keep], np.uint64)
-            lows = np.array([signature(sets[i], hashes) for i in keep], np.uint64).reshape(len(keep), trees, length)
-            prefix = np.zeros((len(keep), trees), np.uint64)
+            lows = np.array([signature(sets[i], hashes) for i in keep], np.uint32).reshape(len(keep), trees, deep)
+            node = np.tile(np.arange(1, trees + 1, dtype=np.uint64), (len(keep), 1))
             for k in range(length):
-                prefix = mix(prefix * _STEP + lows[:, :, k] + np.uint64(1))
+                node = mix(node * _STEP + lows[:, :, k] + np.uint64(1))
             ends = pa.array(np.arange(len(keep) + 1) * trees, pa.int32())
             columns = [pa.array(ids[keep]), *(pa.array(h.view(np.int64)) for h in (h1, h2))]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.ListArray.from_arrays(ends, pa.array(prefix.ravel().view(np.int64)))], names=["id", "h1", "h2", "prefixes"]
-            )
+            columns.append(pa.ListArray.from_arrays(ends, pa.array(node.ravel().view(np.int64))))
+            columns.append(pa.array([row.tobytes() for row in lows.astype(np.uint8)], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "h1", "h2", "nodes", "sketch"])
 
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, "id long, h1 long, h2 long, prefixes array<long>")
+    return rows.mapInArrow(run, "id long, h1 long, h2 long, nodes array<long>, sketch binary")
+
+
+def alike(sketch: np.ndarray, node: np.ndarray, tail: np.ndarray, need: float) -> np.ndarray:
+    """The number of the first row that each row reaches through rows of its node with ``need`` or more equal values.
+
+    ``tail`` holds the signature values below the node.  Each row is compared
+    with the first of those that share its longest prefix; then the prefix is
+    shortened value by value, up to the node itself.  Rows that are still apart
+    are compared with each other, so no pair of a node is passed over.
+    """
+    order = np.lexsort((*tail.T[::-1], node))
+    sketch, node, tail = sketch[order], node[order], tail[order]
+    n = len(node)
+    root = np.arange(n)
+    equal = lambda a, b: (sketch[a] == sketch[b]).sum(-1) >= need
+    other_node = np.r_[True, node[1:] != node[:-1]]
+    for depth in range(tail.shape[1], -1, -1):
+        starts = other_node | np.r_[True, (tail[1:, :depth] != tail[:-1, :depth]).any(1)]
+        first = np.flatnonzero(starts)[np.cumsum(starts) - 1]
+        apart = np.flatnonzero(root != root[first])
+        hit = apart[equal(apart, first[apart])]
+        root = root[roots(n, np.r_[hit, np.arange(n)], np.r_[first[hit], root])]
+    begin = np.flatnonzero(other_node)
+    mixed = np.maximum.reduceat(root, begin) != np.minimum.reduceat(root, begin)
+    ends = np.r_[begin[1:], n]
+    a, b = [], []
+    for lo, hi in zip(begin[mixed & (ends - begin > 2)].tolist(), ends[mixed & (ends - begin > 2)].tolist()):
+        for i in range(lo, hi - 1):
+            others = i + 1 + np.flatnonzero(root[i + 1 : hi] != root[i])
+            hit = others[equal(others, i)]
+            a.append(np.full(len(hit), i))
+            b.append(hit)
+    if a:
+        root = roots(n, np.r_[np.concatenate(a), np.arange(n)], np.r_[np.concatenate(b), root])
+    out = np.empty(n, np.int64)
+    out[order] = order[root]
+    return out
+
+
+def _meet(entries: DataFrame, trees: int, threshold: float) -> DataFrame:
+    """Links ``a``, ``b`` that hold together the rows of each trie node whose signatures are similar."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for t in batches_of_groups(batches, ["node", "_lo", "_hi"]):
+            sketch = np.frombuffer(b"".join(t.column("sketch").to_pylist()), np.uint8).reshape(t.num_rows, -1)
+            tree, c = t.column("tree").to_numpy(), t.column("c").to_numpy()
+            tail = sketch.reshape(t.num_rows, trees, -1)[np.arange(t.num_rows), tree, -DEEPER:]
+            _, node = np.unique(np.stack([t.column(x).to_numpy() for x in ("node", "_lo", "_hi")], 1), axis=0, return_inverse=True)
+            # Five standard deviations below the share of equal values that a pair at the threshold expects.
+            values = sketch.shape[1]
+            need = values * threshold - 5 * (values * threshold * (1 - threshold)) ** 0.5
+            root = alike(sketch, node.ravel(), tail, need)
+            yield pa.RecordBatch.from_arrays([pa.array(c), pa.array(c[root])], names=["a", "b"])
+
+    return entries.mapInArrow(run, "a long, b long").where("a != b")
+
+
+def marked(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` may be among the ``wanted`` ones: all of those, and few others.
+
+    A bit set of fixed size goes to every task, so other rows needn't be moved
+    to be told apart.  With very many wanted keys it fills up and lets more
+    rows pass; an exact join has to follow.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(F.lit(3), F.col(c)), F.lit(MARK_WORDS * 64))
+    bit = lambda s: F.pmod(s, F.lit(64)).cast("int")
+    slots = wanted.select(slot(key).alias("_slot"))
+    words = slots.groupBy(F.shiftright("_slot", 6).alias("_word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(_slot % 64 as int))")).alias("_bits"))
+    found = rows.withColumn("_word", F.shiftright(slot(key), 6)).join(F.broadcast(words), "_word")
+    return found.where(F.getbit("_bits", bit(slot(key))) == 1).select(*rows.columns)
 
 
 def similar_documents(
@@ -135,15 +211,17 @@ def similar_documents(
 
     # One row of each class enters the tries.
     chosen = signed.join(classes, (signed.id == classes.rep) & (signed.h1 == classes.h1) & (signed.h2 == classes.h2))
-    entries = chosen.select("c", F.posexplode("prefixes").alias("tree", "prefix")).distinct()
-    shared = entries.groupBy("tree", "prefix").agg(F.min("c").alias("b"), F.count(F.lit(1)).alias("m")).where("m > 1")
-    met = entries.join(shared.select("tree", "prefix", "b").repartition("b"), ["tree", "prefix"]).where("c != b")
-    together = components(met.select(F.col("c").alias("a"), "b"))
+    entries = chosen.select("c", F.posexplode("nodes").alias("tree", "node")).distinct()
+    shared = entries.groupBy("node").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
+    met = stored(entries.join(shared.repartition("m", "node"), "node").drop("m"), "meetings")
+    sketches = chosen.select("c", "sketch").join(met.select("c").distinct(), "c").distinct()
+    links = _meet(block_pairs(met.join(sketches, "c"), "node", "c", 8 * block, met), trees, threshold)
+    together = components(links)
 
     picked = classes.join(together.withColumnRenamed("node", "c"), "c").select("component", "c", "rep", "n", "h1", "h2")
     picked = stored(picked, "candidates")
     texts = docs.select(F.col(key).cast("long").alias("rep"), F.col(text).alias("text"))
-    rows = packed(texts, "text").join(picked, "rep").select("component", "c", "n", "h1", "text")
+    rows = packed(marked(texts, "rep", picked), "text").join(picked, "rep").select("component", "c", "n", "h1", "text")
     found = stored(_verify(block_pairs(rows, "component", "c", block, picked), threshold, words), "links")
 
     joined = components(found.select(F.col("c").alias("a"), F.col("root").alias("b")))

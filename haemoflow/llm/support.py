@@ -89,6 +89,27 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         yield pa.Table.from_batches(held)
 
 
+def batches_of_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Tables of one or more whole runs of equal integer ``keys``, from rows that arrive sorted by them."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.stack([batch.column(k).to_numpy(zero_copy_only=False) for k in keys], 1)
+        cuts = np.flatnonzero((values[1:] != values[:-1]).any(1)) + 1
+        cut = int(cuts[-1]) if len(cuts) else 0
+        if held and (cut or tuple(values[0]) != last):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
+        held.append(batch.slice(cut))
+        last = tuple(values[-1])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A list column of equally long vectors as a matrix of doubles."""
     if isinstance(vectors, pa.ChunkedArray):

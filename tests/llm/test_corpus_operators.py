@@ -109,6 +109,31 @@ def test_similar_documents_equal_brute_force(spark):
     assert all(classes[a] == classes[b] for a, b in links) and classes[204] == 203 and classes[205] == 3
 
 
+def test_rows_of_a_trie_node_meet_like_all_pairs():
+    rng = np.random.default_rng(8)
+    base = rng.integers(0, 256, (12, 140), np.uint8)
+    sketch = base[rng.integers(0, 12, 300)]
+    change = rng.random(sketch.shape) < rng.random((300, 1)) * 0.5
+    sketch = np.where(change, rng.integers(0, 256, sketch.shape), sketch).astype(np.uint8)
+    node = rng.integers(0, 25, 300)
+    got = jaccard_join.alike(sketch, node, sketch[:, 5:7], 90)
+    near = ((sketch[:, None] == sketch).sum(-1) >= 90) & (node[:, None] == node)
+    reach = near
+    for _ in range(9):
+        reach = reach @ reach
+    assert ((got[:, None] == got) == reach).all() and (got != np.arange(300)).sum() > 50
+
+
+def test_shared_boilerplate_makes_no_candidates(spark):
+    # Texts made up for the test: a third of the words is the same in all of them.
+    rng = random.Random(9)
+    frame = " ".join(f"f{i}" for i in range(40))
+    docs = [(i, frame + " " + " ".join(f"w{rng.randrange(9000)}" for _ in range(80))) for i in range(1500)]
+    docs.append((1500, docs[7][1] + " end"))
+    got = jaccard_join.similar_documents(spark.createDataFrame(docs, "doc_id long, text string")).where("n_links > 0").collect()
+    assert {(r.doc_id, r.n_links, r.class_id) for r in got} == {(7, 1, 7), (1500, 1, 7)}
+
+
 def test_quality_is_learnt_from_document_labels(spark):
     rng = random.Random(6)
     good = lambda: " ".join(rng.choices(["river", "stone", "walks", "under", "morning"], k=300))
