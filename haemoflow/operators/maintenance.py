@@ -13,65 +13,37 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haemoflow.functions.columns import ci_ai, is_blank
+from haemoflow.functions.columns import is_blank
 from haemoflow.functions.ordering import global_position
-from haemoflow.operators.quality import deletable_records
+from haemoflow.operators.quality import FOREIGN_KEYS, UNIQUE, deletable_records, first_broken_rule, match_key
 from haemoflow.session import ensure_checkpoint_dir
 from haemoflow.sources.schemas import KEYS, schema
 
 
 # ------------------------------------------------------------------ appends
 
-# Per table: unique columns (compared ignoring case and accents), required
-# columns, references (column -> parent table) and column defaults.
-APPEND_RULES = {
-    "donor": {
-        "unique": ["phone", "email"],
-        "required": ["first_name", "last_name", "date_of_birth", "gender", "phone", "blood_group_id"],
-        "refs": {},
-        "defaults": {"is_eligible": True},
-    },
-    "hospital": {
-        "unique": ["license_number", "phone", "email"],
-        "required": ["name", "phone"],
-        "refs": {},
-        "defaults": {"hospital_type": "Private"},
-    },
-    "blood_request": {
-        "unique": [],
-        "required": ["hospital_id", "blood_group_id", "units_required"],
-        "refs": {"hospital_id": "hospital"},
-        "defaults": {"component_required": "Whole Blood", "urgency": "Normal", "status": "Pending",
-                     "crossmatch_required": True},
-    },
-    "donation_camp": {
-        "unique": [],
-        "required": ["organizer_type", "name", "location", "camp_date"],
-        "refs": {"ngo_id": "ngo", "hospital_id": "hospital"},
-        "defaults": {"expected_donors": 0, "actual_donors": 0, "units_collected": 0, "status": "Upcoming"},
-    },
+# Values that a new row gets where it has none.
+DEFAULTS = {
+    "donor": {"is_eligible": True},
+    "hospital": {"hospital_type": "Private"},
+    "ngo": {"is_verified": False},
+    "blood_request": {"component_required": "Whole Blood", "urgency": "Normal", "status": "Pending", "crossmatch_required": True},
+    "donation_camp": {"expected_donors": 0, "actual_donors": 0, "units_collected": 0, "status": "Upcoming"},
+    "user_account": {"is_active": True, "failed_login_count": 0},
 }
-# Unique codes without accents (phones, licence and registration numbers)
-# compare in lower case; names, e-mails and usernames by folded text.
-CODE_COLUMNS = {"phone", "license_number", "registration_number"}
-
-
-def match_key(c: str):
-    return F.lower(F.col(c)) if c in CODE_COLUMNS else ci_ai(c)
-
-
-TIMESTAMP_DEFAULT = {"donor": "created_at", "hospital": "registered_at", "donation_camp": "created_at"}
+TIMESTAMP_DEFAULT = {"donor": "created_at", "hospital": "registered_at", "ngo": "registered_at", "donation_camp": "created_at",
+                     "user_account": "created_at"}
 DATE_DEFAULT = {"blood_request": "request_date"}
 
 
 def _conform(rows: DataFrame, name: str, as_of) -> DataFrame:
     """Rows in the table's column layout (key still NULL), defaults filled in."""
-    rules = APPEND_RULES[name]
+    defaults = DEFAULTS[name]
     out = []
     for f in schema(name).fields:
         c = F.col(f.name) if f.name in rows.columns else F.lit(None)
-        if f.name in rules["defaults"]:
-            c = F.coalesce(c.cast(f.dataType), F.lit(rules["defaults"][f.name]).cast(f.dataType))
+        if f.name in defaults:
+            c = F.coalesce(c.cast(f.dataType), F.lit(defaults[f.name]).cast(f.dataType))
         if TIMESTAMP_DEFAULT.get(name) == f.name:
             c = F.coalesce(c, F.lit(as_of).cast("timestamp"))
         if DATE_DEFAULT.get(name) == f.name:
@@ -127,33 +99,40 @@ def first_on_every_key(cands: DataFrame, keys: list[str], spark: SparkSession) -
             reduce(DataFrame.unionByName, refused_parts, empty_ref))
 
 
+def _taken(cands: DataFrame, table: DataFrame, columns: list[str]) -> tuple[DataFrame, list]:
+    """Look up each unique column in ``table``: the candidates with the matches, and a reason for each column."""
+    reasons = []
+    for c in columns:
+        held = table.select(match_key(c).alias(f"_t_{c}")).filter(F.col(f"_t_{c}").isNotNull()).distinct()
+        cands = cands.join(held, match_key(c) == F.col(f"_t_{c}"), "left")
+        reasons.append(F.when(F.col(f"_t_{c}").isNotNull(), F.lit(f"duplicate_{c}")))
+    return cands, reasons
+
+
 def append_records(tables: dict[str, DataFrame], name: str, rows: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
-    """Insert ``rows`` (with ``seq``) into table ``name``: (accepted rows with new ids, refused)."""
+    """Insert ``rows`` (with ``seq``) into table ``name``: (accepted rows with new ids, refused).
+
+    A row is refused if it lacks a required value, holds an unknown or overlong
+    one, refers to a row that doesn't exist, or repeats a unique value of the
+    table or of an earlier accepted row.
+    """
     spark = rows.sparkSession
-    rules = APPEND_RULES[name]
     key = KEYS[name]
     current = tables[name]
+    unique = [c for (c,) in UNIQUE.get(name, [])]
     cands = _conform(rows, name, as_of)
-    missing = F.lit(None).cast("string")
-    for c in reversed(rules["required"]):
-        missing = F.when(F.col(c).isNull(), F.lit(f"missing_{c}")).otherwise(missing)
-    if "blood_group_id" in cands.columns:
-        missing = F.when(F.col("blood_group_id").isNotNull() & ~F.col("blood_group_id").between(1, 8),
-                         F.lit("unknown_blood_group_id")).otherwise(missing)
-    reasons = [missing]
+    reasons = [first_broken_rule(name)]
     # One left join per check against a distinct key set keeps the plan linear.
-    for c, parent in rules["refs"].items():
+    for c, parent in [(c, parent) for child, c, parent in FOREIGN_KEYS if child == name and c in rows.columns]:
         pk = tables[parent].select(F.col(KEYS[parent]).alias(f"_pk_{c}")).distinct()
         cands = cands.join(pk, F.col(c) == F.col(f"_pk_{c}"), "left")
         reasons.append(F.when(F.col(c).isNotNull() & F.col(f"_pk_{c}").isNull(), F.lit(f"unknown_{c}")))
-    for c in rules["unique"]:
-        taken = current.select(match_key(c).alias(f"_t_{c}")).filter(F.col(f"_t_{c}").isNotNull()).distinct()
-        cands = cands.join(taken, match_key(c) == F.col(f"_t_{c}"), "left")
-        reasons.append(F.when(F.col(f"_t_{c}").isNotNull(), F.lit(f"duplicate_{c}")))
+    cands, repeats = _taken(cands, current, unique)
+    reasons += repeats
     checked = cands.withColumn("_why", F.coalesce(*reasons))
     refused = [checked.filter(F.col("_why").isNotNull()).select("seq", F.col("_why").alias("reason"))]
     cands = checked.filter(F.col("_why").isNull()).select("seq", *schema(name).fieldNames())
-    accepted, clashes = first_on_every_key(cands, rules["unique"], spark) if rules["unique"] else (cands, None)
+    accepted, clashes = first_on_every_key(cands, unique, spark) if unique else (cands, None)
     if clashes is not None:
         refused.append(clashes)
     top = current.agg(F.coalesce(F.max(key), F.lit(0)).alias("_top"))
@@ -170,10 +149,15 @@ def apply_updates(table: DataFrame, changes: DataFrame, key: str, columns: list[
 
     ``owner=(change_col, table_col)`` restricts a change to rows whose
     ``table_col`` equals the change's ``change_col`` (an NGO editing only its
-    own camps).  Returns (new table, refused changes).
+    own camps).  A change is refused if a new value is missing though required,
+    unknown or too long.  Returns (new table, refused changes).
     """
+    name = next(n for n, k in KEYS.items() if k == key)
+    checked = changes.withColumn("_why", first_broken_rule(name, columns))
+    broken = checked.filter(F.col("_why").isNotNull()).select("seq", F.col("_why").alias("reason"))
+    changes = checked.filter(F.col("_why").isNull()).drop("_why")
     known = changes.join(table.select(key), key, "left_semi")
-    refused = [_refusal(changes.join(table.select(key), key, "left_anti"), F.lit("unknown_key"))]
+    refused = [_refusal(changes.join(table.select(key), key, "left_anti"), F.lit("unknown_key")), broken]
     if owner is not None:
         oc, tc = owner
         own = table.select(key, F.col(tc).alias("_own"))
@@ -192,79 +176,85 @@ def apply_profile_updates(user_account: DataFrame, entity: DataFrame, entity_key
                           account_columns: list[str], entity_columns: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Update an account and its linked entity together, or neither.
 
-    ``changes`` holds user_id, seq and the new values.  A change whose
-    account has no linked entity row is refused whole.
+    ``changes`` holds user_id, seq and the new values.  A change is refused
+    whole if its account doesn't exist or has no linked entity row, or if a new
+    value of either is missing though required, unknown or too long.
     """
+    name = next(n for n, k in KEYS.items() if k == entity_key)
     linked = entity.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min(entity_key).alias(entity_key))
-    ok = changes.join(linked, "user_id")
-    refused = _refusal(changes.join(linked.select("user_id"), "user_id", "left_anti"), F.lit("no_linked_entity"))
-    acc, r1 = apply_updates(user_account, ok.select("user_id", "seq", *account_columns), "user_id", account_columns)
-    ent, r2 = apply_updates(entity, ok.select(entity_key, "seq", *entity_columns), entity_key, entity_columns)
-    return acc, ent, refused.unionByName(r1.join(r2, ["seq", "reason"], "full"))
+    accounts = user_account.select("user_id", F.lit(True).alias("_known")).distinct()
+    why = F.coalesce(F.when(F.col("_known").isNull(), F.lit("unknown_account")), F.when(F.col(entity_key).isNull(), F.lit("no_linked_entity")),
+                     first_broken_rule("user_account", account_columns), first_broken_rule(name, entity_columns))
+    checked = changes.join(accounts, "user_id", "left").join(linked, "user_id", "left").withColumn("_why", why)
+    ok = checked.filter(F.col("_why").isNull())
+    acc, _ = apply_updates(user_account, ok.select("user_id", "seq", *account_columns), "user_id", account_columns)
+    ent, _ = apply_updates(entity, ok.select(entity_key, "seq", *entity_columns), entity_key, entity_columns)
+    return acc, ent, checked.filter(F.col("_why").isNotNull()).select("seq", F.col("_why").alias("reason"))
 
 
 # ------------------------------------------------------------------ signups
 
 SIGNUP_ENTITY = {"Donor": "donor", "Hospital": "hospital", "NGO": "ngo"}
+# Where a signup's unique values are held while signups are compared, in the order of the table's unique columns.
+ENTITY_KEYS = {"donor": ["_phone", "_email"], "hospital": ["_code", "_phone", "_email"], "ngo": ["_code", "_phone", "_email"]}
+
+
+def _entity_rows(signups: DataFrame, table: str) -> DataFrame:
+    """Signups in the columns of their entity's table; an organisation without a name takes the account holder's."""
+    if "name" in schema(table).fieldNames():
+        named = F.col("entity_name") if "entity_name" in signups.columns else F.lit(None)
+        return signups.withColumn("name", F.coalesce(named, F.col("full_name")))
+    return signups
 
 
 def onboard_accounts(tables: dict[str, DataFrame], signups: DataFrame, as_of) -> dict[str, DataFrame]:
     """Create accounts from signups and the donor, hospital or NGO row of each, both or neither.
 
-    Refuses a username or e-mail already taken (ignoring case and accents),
-    by the existing accounts or by an earlier signup, and a role other than
-    Donor, Hospital or NGO.  Returns the new accounts, the new entity rows
-    per table and the refusals.
+    Refuses a role other than Donor, Hospital or NGO; an account or entity row
+    that lacks a required value or holds an unknown or overlong one; and a
+    username, e-mail, phone, licence or registration number already taken
+    (ignoring case and accents) in its table or by an earlier accepted signup.
+    Returns the new accounts, the new entity rows per table and the refusals.
     """
     spark = signups.sparkSession
+    optional = [c for c in ("username", "full_name", "email", "phone") if c not in signups.columns]
+    signups = signups.select("*", *[F.lit(None).cast("string").alias(c) for c in optional])
     users = tables["user_account"]
-    cands = signups
-    reasons = [F.when(~F.coalesce(F.col("role").isin(*SIGNUP_ENTITY), F.lit(False)), F.lit("role"))]
-    for c in ("username", "email"):
-        taken = users.select(ci_ai(c).alias(f"_t_{c}")).filter(F.col(f"_t_{c}").isNotNull()).distinct()
-        cands = cands.join(taken, ci_ai(F.col(c)) == F.col(f"_t_{c}"), "left")
-        reasons.append(F.when(F.col(f"_t_{c}").isNotNull(), F.lit(f"duplicate_{c}")))
-    checked = cands.withColumn("_why", F.coalesce(*reasons))
-    refused = [checked.filter(F.col("_why").isNotNull()).select("seq", F.col("_why").alias("reason"))]
-    cands = checked.filter(F.col("_why").isNull()).select(*signups.columns)
-    accepted, clashes = first_on_every_key(cands, ["username", "email"], spark)
-    refused.append(clashes)
-    top = users.agg(F.coalesce(F.max("user_id"), F.lit(0)).alias("_top"))
-    numbered = global_position(accepted, [F.col("seq").asc()], "_pos").crossJoin(top).withColumn(
-        "user_id", (F.col("_top") + F.col("_pos")).cast("long"))
-    account = numbered.select(*[
-        (F.col(f.name) if f.name in numbered.columns else
-         F.lit(True) if f.name == "is_active" else
-         F.lit(0) if f.name == "failed_login_count" else
-         F.lit(as_of).cast("timestamp") if f.name == "created_at" else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in schema("user_account").fields
-    ])
-    out = {"user_account": account, "refused": reduce(DataFrame.unionByName, refused)}
+    known = F.coalesce(F.col("role").isin(*SIGNUP_ENTITY), F.lit(False))
+    refused = [_refusal(signups.filter(~known), F.lit("role"))]
+    cands, repeats = _taken(signups.filter(known), users, ["username", "email"])
+    cands = cands.withColumn("_why", F.coalesce(first_broken_rule("user_account"), *repeats))
+    refused.append(_refusal(cands.filter(F.col("_why").isNotNull()), F.col("_why")))
+    cands = cands.filter(F.col("_why").isNull()).select(*signups.columns)
+
+    # Would the entity's own table take the row?
+    fit = []
     for role, table in SIGNUP_ENTITY.items():
-        rows = numbered.filter(F.col("role") == role)
+        rows = _conform(_entity_rows(cands.filter(F.col("role") == role), table), table, as_of)
+        unique = [c for (c,) in UNIQUE[table]]
+        rows, repeats = _taken(rows, tables[table], unique)
+        # Unique within the table of each role, so the role is part of the value.
+        values = [F.concat(F.lit(f"{role} "), match_key(c)).alias(k) for c, k in zip(unique, ENTITY_KEYS[table])]
+        values += [F.lit(None).cast("string").alias(k) for k in ("_phone", "_email", "_code") if k not in ENTITY_KEYS[table]]
+        fit.append(rows.select("seq", F.coalesce(first_broken_rule(table), *repeats).alias("_why"), *values))
+    judged = reduce(DataFrame.unionByName, fit)
+    refused.append(_refusal(judged.filter(F.col("_why").isNotNull()), F.col("_why")))
+    cands = cands.join(judged.filter(F.col("_why").isNull()).drop("_why"), "seq")
+    accepted, clashes = first_on_every_key(cands, ["username", "email", "_phone", "_email", "_code"], spark)
+    refused.append(clashes.select("seq", F.regexp_replace("reason", "__", "_").alias("reason")))
+
+    def numbered(rows: DataFrame, table: str) -> DataFrame:
+        """New rows of a table with the keys after its last one, in order of arrival."""
         key = KEYS[table]
-        top_e = tables[table].agg(F.coalesce(F.max(key), F.lit(0)).alias("_etop"))
-        rows = global_position(rows, [F.col("seq").asc()], "_epos").crossJoin(top_e)
-        cols = []
-        for f in schema(table).fields:
-            if f.name == key:
-                c = F.col("_etop") + F.col("_epos")
-            elif f.name == "user_id":
-                c = F.col("user_id")
-            elif f.name == "name":
-                c = F.coalesce(F.col("entity_name") if "entity_name" in rows.columns else F.lit(None), F.col("full_name"))
-            elif f.name in rows.columns:
-                c = F.col(f.name)
-            elif f.name in ("created_at", "registered_at"):
-                c = F.lit(as_of).cast("timestamp")
-            elif f.name == "is_eligible":
-                c = F.lit(True)
-            elif f.name == "is_verified":
-                c = F.lit(False)
-            else:
-                c = F.lit(None)
-            cols.append(c.cast(f.dataType).alias(f.name))
-        out[table] = rows.select(*cols)
+        top = tables[table].agg(F.coalesce(F.max(key), F.lit(0)).alias("_top"))
+        placed = global_position(rows, [F.col("seq").asc()], "_pos").crossJoin(top)
+        return placed.withColumn(key, (F.col("_top") + F.col("_pos")).cast("long")).drop("_top", "_pos")
+
+    accounts = numbered(accepted, "user_account")
+    out = {"user_account": _conform(accounts, "user_account", as_of).drop("seq"), "refused": reduce(DataFrame.unionByName, refused)}
+    for role, table in SIGNUP_ENTITY.items():
+        rows = numbered(_entity_rows(accounts.filter(F.col("role") == role), table), table)
+        out[table] = _conform(rows, table, as_of).drop("seq")
     return out
 
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haemoflow.functions.columns import WS_CLASS, age_years, blank_to_null, is_blank, trim_ws
+from haemoflow.functions.columns import WS_CLASS, age_years, blank_to_null, ci_ai, is_blank, trim_ws
 from haemoflow.policy import (
     APPOINTMENT_STATUSES,
     CAMP_STATUSES,
@@ -220,6 +220,32 @@ def row_checks() -> dict[str, list[tuple[str, Column]]]:
     }
 
 
+# Unique codes without accents compare in lower case; names, e-mails and usernames by folded text.
+CODE_COLUMNS = {"phone", "license_number", "registration_number", "bag_serial_number"}
+
+
+def match_key(c: str) -> Column:
+    """The form in which values of a unique text column are compared."""
+    return F.lower(F.col(c)) if c in CODE_COLUMNS else ci_ai(c)
+
+
+def row_rules(name: str) -> list[tuple[str, str, Column]]:
+    """The rules that a row of a table keeps or breaks on its own: kind, column or rule name, and whether it is broken."""
+    rules = [("not_null", c, F.col(c).isNull()) for c in NOT_NULL.get(name, [])]
+    rules += [("enum", c, F.col(c).isNotNull() & ~F.col(c).isin(*values)) for c, values in ENUMS.get(name, {}).items()]
+    rules += [("length", c, F.char_length(c) > n) for c, n in MAX_LENGTH.get(name, {}).items()]
+    return rules + [("check", code, bad) for code, bad in row_checks().get(name, [])]
+
+
+REFUSALS = {"not_null": "missing_", "enum": "unknown_", "length": "too_long_", "check": ""}
+
+
+def first_broken_rule(name: str, columns: list[str] | None = None) -> Column:
+    """Why a row may not enter a table, or NULL; with ``columns``, by the rules on those columns alone."""
+    rules = [r for r in row_rules(name) if columns is None or r[1] in columns]
+    return F.coalesce(F.lit(None).cast("string"), *[F.when(bad, F.lit(REFUSALS[kind] + c)) for kind, c, bad in rules])
+
+
 def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows whose non-NULL reference matches no parent key, for every foreign key.
 
@@ -277,21 +303,13 @@ def check_integrity(tables: dict[str, DataFrame]) -> DataFrame:
 
     Row-level rules (not-null, enum, length, checks) run in one pass per
     table through ``explode`` of the failed rule names; key rules are
-    aggregates and anti-joins.  Columns: table_name, constraint_type,
+    aggregates and anti-joins.  Unique text is compared ignoring case.  Columns: table_name, constraint_type,
     constraint_name, record_key, detail.
     """
     parts = []
     for name, df in tables.items():
         key = KEYS[name]
-        rules: list[tuple[str, str, Column]] = []
-        for c in NOT_NULL.get(name, []):
-            rules.append(("not_null", c, F.col(c).isNull()))
-        for c, values in ENUMS.get(name, {}).items():
-            rules.append(("enum", c, F.col(c).isNotNull() & ~F.col(c).isin(*values)))
-        for c, n in MAX_LENGTH.get(name, {}).items():
-            rules.append(("length", c, F.char_length(c) > n))
-        for code, bad in row_checks().get(name, []):
-            rules.append(("check", code, bad))
+        rules = row_rules(name)
         if rules:
             failed = F.filter(
                 F.array(*[F.when(F.coalesce(bad, F.lit(False)), F.struct(F.lit(t).alias("t"), F.lit(c).alias("c")))
@@ -316,8 +334,11 @@ def check_integrity(tables: dict[str, DataFrame]) -> DataFrame:
             present = df.select(key, *cols).distinct()
             for c in cols:
                 present = present.filter(F.col(c).isNotNull())
-            clash = present.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-            parts.append(present.join(clash.select(*cols), cols, "left_semi").select(
+            compared = [f"_as_{c}" for c in cols]
+            text = {f.name for f in df.schema if f.dataType.simpleString() == "string"}
+            present = present.select("*", *[(match_key(c) if c in text else F.col(c)).alias(k) for c, k in zip(cols, compared)])
+            clash = present.groupBy(*compared).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+            parts.append(present.join(clash.select(*compared), compared, "left_semi").select(
                 F.lit(name).alias("table_name"), F.lit("unique").alias("constraint_type"),
                 F.lit(",".join(cols)).alias("constraint_name"), F.col(key).alias("record_key"),
                 F.concat_ws(",", *[F.col(c).cast("string") for c in cols]).alias("detail"),
