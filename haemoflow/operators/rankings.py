@@ -14,7 +14,6 @@ from haemoflow.functions.columns import full_name, group_name, rate_band, status
 from haemoflow.functions.ordering import global_position, position_within, top_k
 from haemoflow.operators.listings import search_donors
 from haemoflow.operators.reports import request_counts
-from haemoflow.sources.tables import once
 
 
 def queue_order():
@@ -83,28 +82,21 @@ def recent_decided_requests(blood_request: DataFrame, hospital: DataFrame, k: in
     )
 
 
-def _pinned_head(keyed: DataFrame, order, k: int, key: str) -> DataFrame:
-    """The top k of ``keyed`` computed once and held as a local table of k rows,
-    so the ids and positions are not recomputed by each consumer."""
-    rows = top_k(keyed, order, k).collect()
-    return keyed.sparkSession.createDataFrame(rows, top_k(keyed, order, k).schema) if rows else top_k(keyed, order, k)
+def _latest(rows: DataFrame, date: str, key: str, k: int) -> DataFrame:
+    """The k latest records of a table whose rows may repeat, with their ``position``.
 
+    Repeats share a rank, so every task keeps the rows of its k best ranks and
+    only those are moved and freed of repeats.
+    """
+    order = Window.orderBy(F.col(date).desc(), F.col(key).desc())
+    return rows.withColumn("position", F.dense_rank().over(order)).filter(F.col("position") <= k).distinct()
 
-def _latest_donations(donations, donor, k):
-    """The k latest donations of existing donors, with their details and donor names.
 
-    Only (id, date, donor) are deduplicated over the whole table; details
-    are fetched for the k chosen ids through a broadcast of those k ids.
-    """
-    keyed = once(donations, "donation_id", "donation_date", "donor_id").join(donor.select("donor_id"), "donor_id", "left_semi")
-    head = _pinned_head(keyed, [F.col("donation_date").desc(), F.col("donation_id").desc()], k, "donation_id")
-    chosen = [r.donation_id for r in head.select("donation_id").collect()]
-    details = once(
-        donations.filter(F.col("donation_id").isin(chosen)),
-        "donation_id", "blood_group_id", "units_donated", "status", "donated_at_location",
-    )
-    names = donor.select("donor_id", "first_name", "last_name")
-    return head.join(details, "donation_id").join(names, "donor_id")
+def _latest_donations(donations, donor, k):
+    """The k latest donations of existing donors, with donor names."""
+    rows = donations.select("donation_id", "donation_date", "donor_id", "blood_group_id", "units_donated", "status", "donated_at_location")
+    head = _latest(rows.join(donor.select("donor_id"), "donor_id", "left_semi"), "donation_date", "donation_id", k)
+    return head.join(donor.select("donor_id", "first_name", "last_name"), "donor_id")
 
 
 def _latest_requests(blood_request, hospital, k):
@@ -165,10 +157,7 @@ def audit_class(action="action"):
 
 def audit_trail(audit: DataFrame, user_account: DataFrame, k: int = 50) -> DataFrame:
     """The k latest audit entries with user names and an action class."""
-    keyed = once(audit, "log_id", "created_at")
-    ids = _pinned_head(keyed, [F.col("created_at").desc(), F.col("log_id").desc()], k, "log_id")
-    chosen = [r.log_id for r in ids.select("log_id").collect()]
-    head = ids.join(once(audit.filter(F.col("log_id").isin(chosen))), ["log_id", "created_at"])
+    head = _latest(audit, "created_at", "log_id", k)
     u = user_account.select(F.col("user_id").alias("_uid"), "username", "full_name")
     return head.join(u, head["user_id"] == u["_uid"], "left").select(
         F.col("position").cast("int").alias("position"), "log_id", "created_at", "user_id", "username", "full_name",
@@ -238,12 +227,11 @@ def donor_search_page(donor: DataFrame, term=None, group_id=None, eligible=None,
     matches = search_donors(donor, term, group_id, eligible).join(
         donor.select("donor_id", "created_at"), "donor_id"
     )
-    ranked = global_position(matches, [F.col("created_at").desc_nulls_last(), F.col("donor_id").desc()])
-    lo, hi = (page - 1) * size + 1, page * size
+    ranked = top_k(matches, [F.col("created_at").desc_nulls_last(), F.col("donor_id").desc()], page * size)
     totals = matches.agg(F.count(F.lit(1)).cast("long").alias("total")).select(
         "total", F.ceil(F.col("total") / F.lit(size)).cast("long").alias("pages")
     )
-    on_page = ranked.filter((F.col("position") >= lo) & (F.col("position") <= hi))
+    on_page = ranked.filter(F.col("position") > (page - 1) * size)
     return on_page.crossJoin(totals).select(
         F.col("position").cast("long").alias("position"), "donor_id", "first_name", "last_name", "phone",
         group_name("blood_group_id").alias("group_name"), "is_eligible", "total", "pages",
