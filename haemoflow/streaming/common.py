@@ -13,11 +13,11 @@ from haemoflow.sources.schemas import schema
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table's extract files in ``folder`` as a stream with the declared schema."""
-    reader = spark.readStream.schema(schema(name)).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    """A table's extracts in ``folder``, each a file or a folder of part files, as a stream with the declared schema."""
+    reader = spark.readStream.schema(schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}")
 
 
 def batch_folder_writer(sink: str) -> Callable[[DataFrame, int], None]:
