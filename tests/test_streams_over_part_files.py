@@ -22,6 +22,7 @@ ROWS = {
 }
 FOUND = [
     ("stream_admissions", [{"donation_id": 1, "admitted": True}]),
+    ("stream_audit_activity", [{"window_start": START, "events": 12, "users": 1, "failures": 12}]),
 ]
 
 
