@@ -24,6 +24,7 @@ FOUND = [
     ("stream_admissions", [{"donation_id": 1, "admitted": True}]),
     ("stream_audit_activity", [{"window_start": START, "events": 12, "users": 1, "failures": 12}]),
     ("stream_challenges", [{"event_id": 0, "outcome": "issued"}, {"event_id": 1, "outcome": "success"}]),
+    ("stream_lockouts", [{"user_id": 1, "failures": 4, "locks": 1, "ignored": 8}]),
 ]
 
 
