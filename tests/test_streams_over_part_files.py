@@ -26,6 +26,7 @@ FOUND = [
     ("stream_challenges", [{"event_id": 0, "outcome": "issued"}, {"event_id": 1, "outcome": "success"}]),
     ("stream_lockouts", [{"user_id": 1, "failures": 4, "locks": 1, "ignored": 8}]),
     ("stream_rate_limits", [{"log_id": 10, "hit_number": 11}, {"log_id": 11, "hit_number": 12}]),
+    ("stream_stock", [{"request_id": 1}]),
 ]
 
 
