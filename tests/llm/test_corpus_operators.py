@@ -81,6 +81,16 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * len(got) and Counter(r.query_id for r in got)[0] == 5
 
 
+def test_many_queries_of_one_shard_are_all_answered(spark):
+    x = np.random.default_rng(3).normal(size=(600, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = vector_search.nearest(df, df).collect()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = np.argsort(-(unit @ unit.T - 3 * np.eye(600)), 1)
+    assert len(got) == 3000
+    assert np.mean([near[r.query_id, r.rank - 1] == r.vec_id for r in got]) >= 0.9
+
+
 def test_equally_near_vectors_are_taken_by_key(spark):
     """One direction at many lengths: all are equally near, so the smallest keys come first."""
     rng = np.random.default_rng(9)
