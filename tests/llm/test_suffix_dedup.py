@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from haemoflow.llm.suffix_dedup import LENGTH, remove_repeats
+from haemoflow.llm.suffix_dedup import LENGTH, SuffixIndex, batch_sizes, remove_repeats
 
 
 def model(docs: list[tuple[int, str | None]]) -> dict[tuple[int, str], tuple[int, int, bytes]]:
@@ -60,3 +60,29 @@ def test_empty_table_and_rows_without_a_key(spark):
     long = " ".join(map(str, range(100, 140)))
     rows = remove_repeats(spark.createDataFrame([(None, long[:150]), (5, long[:150])], "doc_id long, text string")).collect()
     assert {r.doc_id: r.n_removed > 100 for r in rows} == {None: False, 5: True}
+
+
+def test_levels_merge_and_hold_each_entry_once(spark):
+    rng = random.Random(8)
+    text = lambda: " ".join(str(rng.random()) for _ in range(30))
+    docs = [(i, text()) for i in range(60)]
+    index = SuffixIndex(spark)
+    rows = spark.createDataFrame([(k, 0, t) for k, t in docs], "_doc long, _tag long, _text string")
+    sizes = []
+    for i, size in enumerate(batch_sizes(4)):
+        low, high = 10 * i, 10 * (i + size)
+        index.add(rows.where((F.col("_doc") >= low) & (F.col("_doc") < high)), size, low - 1 if i else None)
+        sizes.append([level.size for level in index.levels])
+        held = [r.doc for level in index.levels for r in spark.read.parquet(level.path).select("doc", "at").distinct().collect()]
+        written = sum(spark.read.parquet(level.path).count() for level in index.levels)
+        assert len(held) == written and set(held) == set(range(high))
+    assert sizes == [[1], [2], [2, 1], [6]]
+
+
+def test_the_usual_batches_merge_levels(spark, monkeypatch):
+    merged = []
+    add = SuffixIndex.add
+    monkeypatch.setattr(SuffixIndex, "add", lambda self, *a, **k: (add(self, *a, **k), merged.append([x.size for x in self.levels])))
+    docs = spark.range(48).select(F.col("id").alias("doc_id"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 2).alias("text"))
+    assert remove_repeats(docs).count() == 48
+    assert merged == [[1], [2], [2, 1], [6], [6]]
