@@ -53,6 +53,13 @@ def test_tricky_values_survive_a_backup(spark):
     assert {r.rows for r in backup.profile(table.limit(0), "donation_camp").collect()} == {0}
 
 
+def test_a_profile_is_the_same_in_many_small_tasks(spark):
+    rows = [(i, "a" if i % 3 else None, "é" * (i % 5)) for i in range(200)] * 2
+    table = spark.createDataFrame(rows, "log_id long, action string, details string").repartition(3)
+    got = {tuple(r) for r in backup.profile(table, "audit_log", cells=50).collect()}
+    assert got == {("audit_log", "log_id", 400, 0, 200, 0), ("audit_log", "action", 400, 134, 1, 266), ("audit_log", "details", 400, 0, 5, 800)}
+
+
 def test_views_follow_their_tables(spark, base):
     copy = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     t = Tables(spark, base)
